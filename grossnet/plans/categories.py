@@ -16,6 +16,7 @@ from grossnet.functions.numeric import (millions, percent_of, round_half_even,
 from grossnet.operators.grid import fill_grid, year_grid
 from grossnet.operators.ranking import dense_rank_desc, global_top_n, top_n_per_group
 from grossnet.operators.pnl import unit_cost_lookup
+from grossnet.operators.stats import correlation_matrix, pearson_correlation
 from grossnet.plans.common import gross_rows_of, pnl_of, sum0, tables, with_category
 from grossnet.sources.tables import TableSet
 
@@ -227,34 +228,17 @@ def category_year_matrix(spark: SparkSession, root: str, measure: str = "net_pro
 
 # -- correlation ------------------------------------------------------------
 
-def _pearson(x: str, y: str):
-    return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+COST_PROFIT = ["manufacturing_cost_millions", "net_profit_millions"]
 
 
 def cost_profit_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of category manufacturing cost and net profit totals."""
-    x, y = "manufacturing_cost_millions", "net_profit_millions"
-    cp = category_pnl(spark, root).where(F.col(x).isNotNull() & F.col(y).isNotNull())
-    return cp.agg(_pearson(x, y).alias("correlation"), F.count("*").alias("pairs"))
+    return pearson_correlation(category_pnl(spark, root), *COST_PROFIT)
 
 
 def cost_profit_correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     """2x2 Pearson matrix of category manufacturing cost and net profit totals."""
-    x, y = "manufacturing_cost_millions", "net_profit_millions"
-    cp = category_pnl(spark, root)
-    both = F.col(x).isNotNull() & F.col(y).isNotNull()
-
-    def diag(v: str):
-        sd = F.stddev_samp(F.when(F.col(v).isNotNull(), F.col(v)))
-        return F.when(sd > 0, F.lit(1.0))
-
-    xs, ys = F.when(both, F.col(x)), F.when(both, F.col(y))
-    stats = cp.agg(diag(x).alias("xx"), diag(y).alias("yy"),
-                   F.try_divide(F.covar_samp(xs, ys),
-                                F.stddev_samp(xs) * F.stddev_samp(ys)).alias("xy"))
-    return stats.select(F.expr(
-        f"stack(4, '{x}', '{x}', xx, '{x}', '{y}', xy, '{y}', '{x}', xy, '{y}', '{y}', yy)"
-        " as (row_variable, column_variable, correlation)"))
+    return correlation_matrix(category_pnl(spark, root), COST_PROFIT)
 
 
 # -- scorecard -----------------------------------------------------------------

@@ -29,18 +29,17 @@ def write_tagged(tagged: DataFrame, path: str) -> None:
 def clean_tables(spark: SparkSession, tables: dict[str, DataFrame], out_root: str) -> dict:
     """Write cleaned and quarantined rows of each table under ``out_root``.
 
-    Returns per table the path of the written, status-partitioned rows.
+    Returns per table a reader of the written, status-partitioned rows (read
+    with the written schema, so an empty table reads back empty).
     """
-    paths = {}
+    written = {}
     for name, df in tables.items():
         path = f"{out_root}/{name}"
-        write_tagged(tag_failures(df, name), path)
-        paths[name] = path
-    return paths
-
-
-def read_status(spark: SparkSession, path: str, status: str) -> DataFrame:
-    return spark.read.parquet(path).where(F.col("status") == status).drop("status")
+        tagged = tag_failures(df, name)
+        write_tagged(tagged, path)
+        schema = tagged.schema.add("status", "string")
+        written[name] = spark.read.schema(schema).parquet(path)
+    return written
 
 
 def clean_and_validate_tables(spark: SparkSession, root: str,
@@ -49,10 +48,9 @@ def clean_and_validate_tables(spark: SparkSession, root: str,
     rows with cleaned types and the rest to quarantine, and count both."""
     t = TableSet(spark, root)
     out_root = out_root or new_run_dir(spark, "clean")
-    paths = clean_tables(spark, {n: t[n] for n in TABLE_NAMES}, out_root)
+    written_tables = clean_tables(spark, {n: t[n] for n in TABLE_NAMES}, out_root)
     frames = []
-    for name, path in paths.items():
-        written = spark.read.parquet(path)
+    for name, written in written_tables.items():
         rows_in = t[name].agg(F.count("*")).scalar()
         frames.append(written.agg(
             rows_in.alias("rows_in"),
