@@ -182,3 +182,16 @@ def sales_pnl_decimal(fact_sales: DataFrame, gross_price: DataFrame,
     rows = rows.withColumn("net_sale", net)
     return rows.select("date", "fiscal_year", "product_code", "customer_code",
                        "sold_quantity", "gross_sale", "net_invoice_sale", "net_sale")
+
+
+def update_from_join(df: DataFrame, lookup: DataFrame, keys: list[str], column: str,
+                     value: Column) -> DataFrame:
+    """Replace ``column`` by ``value`` computed over a left join to ``lookup``.
+
+    Rows without a matching lookup row get null; repeated lookup keys multiply
+    rows, as an UPDATE ... LEFT JOIN would touch each pairing.  The result is a
+    new DataFrame to be written as a new table version.
+    """
+    joined = df.join(lookup, keys, "left")
+    columns = df.columns + ([column] if column not in df.columns else [])
+    return joined.withColumn(column, value).select(*columns)

@@ -10,14 +10,16 @@ from pyspark.sql import SparkSession
 # Settings every job relies on.  AQE re-plans joins from measured sizes (so a
 # lookup is broadcast only when it is actually small) and splits skewed join
 # partitions, which matters because one key account holds a large share of the
-# sales rows.
+# sales rows.  The planning-time broadcast limit stays at 10 MB because it is
+# judged on compressed file sizes; the runtime limit, judged on measured
+# shuffle output, is 64 MB.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
-    "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.autoBroadcastJoinThreshold": str(10 * 1024 * 1024),
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",

@@ -74,3 +74,13 @@ def test_no_python_evaluation_or_cross_join_in_report_plans(spark, sf0001):
         plan = out.getvalue()
         assert "EvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_update_from_join_nulls_unmatched_rows(spark):
+    from pyspark.sql import functions as F
+    from grossnet.operators.pnl import update_from_join
+    sales = spark.createDataFrame([("P1", 2, 1.0), ("P2", 3, 1.0)], "p string, q int, amount double")
+    price = spark.createDataFrame([("P1", 10.0)], "p string, price double")
+    rows = sorted(update_from_join(sales, price, ["p"], "amount",
+                                   F.col("q") * F.col("price")).collect())
+    assert [tuple(r) for r in rows] == [("P1", 2, 20.0), ("P2", 3, None)]
