@@ -22,7 +22,7 @@ def write_tagged(tagged: DataFrame, path: str) -> None:
     """Write tagged rows once, split by status, so kept and quarantined rows come
     from the same single pass over the input."""
     status = F.when(F.size(FAILURES) == 0, "kept").otherwise("quarantined")
-    tagged.withColumn("status", status).write.mode("overwrite") \
+    tagged.withColumn("status", status).write.mode("errorifexists") \
         .partitionBy("status").parquet(path)
 
 

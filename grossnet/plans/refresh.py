@@ -15,7 +15,7 @@ from grossnet.operators.cleaning import kept_rows, tag_failures
 from grossnet.operators.pnl import sales_pnl as pnl_operator
 from grossnet.session import new_run_dir, shared_work_dir
 from grossnet.sources import catalog
-from grossnet.sources.publish import publish, read_published
+from grossnet.sources.publish import new_version, publish, read_published
 from grossnet.sources.schemas import DESCRIPTIVE_COLUMNS, RATE_TABLES, RAW_SCHEMAS, TABLE_NAMES
 from grossnet.sources.tables import TableSet
 
@@ -29,12 +29,17 @@ def _ddl(name: str) -> str:
 def copy_table(spark: SparkSession, df: DataFrame, namespace: str, name: str,
                location: str) -> DataFrame:
     """Drop and recreate ``namespace.name`` with the declared types, then insert
-    ``df`` by position with those types; returns the copy as a table."""
+    ``df`` by position with those types; returns the copy as a table.
+
+    Each copy gets a fresh folder below ``location``: recreating the table
+    points it at the new copy and leaves earlier files untouched.
+    """
     qualified = f"`{namespace}`.`{name}`"
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    spark.sql(f"CREATE TABLE {qualified} ({_ddl(name)}) USING parquet LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE {qualified} ({_ddl(name)}) USING parquet "
+              f"LOCATION '{location}/v={new_version()}'")
     typed = df.select(*[F.col(f.name).cast(f.dataType) for f in RAW_SCHEMAS[name].fields])
-    typed.write.insertInto(qualified, overwrite=True)
+    typed.write.insertInto(qualified)
     return spark.table(qualified)
 
 

@@ -40,7 +40,7 @@ def publish(df: DataFrame, root: str, version: str | None = None) -> str:
     """Write ``df`` as a new version of the table at ``root``; return the version."""
     spark = df.sparkSession
     version = version or new_version()
-    df.write.mode("overwrite").parquet(_data_path(root, version))
+    df.write.mode("errorifexists").parquet(_data_path(root, version))
     record = spark.range(1).select(F.lit(version).alias("version"),
                                    F.current_timestamp().alias("committed_at"))
     record.coalesce(1).write.mode("append").json(_commits_path(root))

@@ -2,14 +2,16 @@
 
 Sales rows arrive as files; each job reads them with Structured Streaming,
 keeps per-key state in Spark's state store (checkpointed, so a restart resumes
-from the last committed batch without losing or repeating rows) and writes
+from the last committed batch without losing or repeating rows) and appends
 every micro-batch's changed rows to a change log:
 
-    <sink>/changes/batch_id=<n>/   rows whose state changed in batch n
+    <sink>/changes/batch_id=<n>/attempt=<id>/   rows whose state changed in batch n
+    <sink>/commits/                             (batch_id, attempt) of finished writes
 
-A batch is written with ``overwrite`` into its own folder, so replaying a batch
-after a failure rewrites the same folder instead of appending twice.  The
-current table is the newest change of every key.
+An attempt counts only once its commit record exists, and readers take one
+committed attempt per batch, so a batch replayed after a failure is never
+counted twice and nothing is ever deleted.  The current table is the newest
+change of every key.
 
 The stateful aggregations use ``max`` over (ingested_at, sold_quantity) and
 counts, which are order-independent, so results do not depend on batch
@@ -26,6 +28,7 @@ from grossnet.operators.pnl import SALE_KEY, pnl_rows, sales_rows, with_gross_sa
 from grossnet.plans.common import sum0, with_category
 from grossnet.plans.versions import winner_struct
 from grossnet.session import new_run_dir
+from grossnet.sources.publish import new_version
 from grossnet.sources.schemas import RAW_SCHEMAS
 from grossnet.sources.tables import TableSet
 
@@ -61,10 +64,15 @@ def _use_rocksdb(spark: SparkSession) -> None:
 
 def _run_to_change_log(updates: DataFrame, sink: str, checkpoint: str, transform=None) -> None:
     """Run ``updates`` (an update-mode aggregation) until the available input is
-    consumed, writing each batch's changed rows to the change log."""
+    consumed, appending each batch's changed rows to the change log."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = transform(batch) if transform else batch
-        rows.write.mode("overwrite").parquet(f"{sink}/changes/batch_id={batch_id}")
+        attempt = new_version()
+        (rows.withColumn("batch_id", F.lit(batch_id)).withColumn("attempt", F.lit(attempt))
+         .write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{sink}/changes"))
+        record = batch.sparkSession.range(1).select(F.lit(batch_id).alias("batch_id"),
+                                                    F.lit(attempt).alias("attempt"))
+        record.coalesce(1).write.mode("append").json(f"{sink}/commits")
 
     query = (updates.writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
@@ -76,7 +84,10 @@ def _run_to_change_log(updates: DataFrame, sink: str, checkpoint: str, transform
 
 def read_change_log(spark: SparkSession, sink: str, key: list[str]) -> DataFrame:
     """The current table: for every key, the rows of its newest change."""
-    log = spark.read.parquet(f"{sink}/changes")
+    commits = (spark.read.schema("batch_id long, attempt string").json(f"{sink}/commits")
+               .groupBy("batch_id").agg(F.max("attempt").alias("attempt")))
+    log = spark.read.parquet(f"{sink}/changes").join(commits, ["batch_id", "attempt"], "left_semi") \
+        .drop("attempt")
     newest = F.max("batch_id").over(Window.partitionBy(*key))
     return log.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest")) \
         .drop("_newest", "batch_id")
