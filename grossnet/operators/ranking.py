@@ -41,3 +41,27 @@ def global_top_n(df: DataFrame, order: list[Column], n: int,
     top = df.orderBy(*order).limit(n)
     w = Window.orderBy(*order)
     return top.withColumn(position, F.row_number().over(w))
+
+
+def rank_in_groups(df: DataFrame, by: list[str], order: list[Column], name: str = "rank",
+                   partitions: int | None = None) -> DataFrame:
+    """1-based position of every row within its group under a total ``order``.
+
+    A window partitioned by ``by`` would sort each whole group in one task.
+    Here the rows are range-partitioned on (group, order) instead, so a large
+    group is spread over consecutive partitions; each partition numbers its own
+    rows, and a group's offset in a partition is the number of its rows in the
+    earlier partitions (a table of partitions x groups, small).
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    spread = (df.repartitionByRange(n, *[F.col(c) for c in by], *order)
+              .withColumn("_part", F.spark_partition_id()))
+    local = spread.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_part", *by).orderBy(*order)))
+    sizes = spread.groupBy("_part", *by).agg(F.count("*").alias("_rows"))
+    before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", *by, F.coalesce(F.sum("_rows").over(before), F.lit(0))
+                           .alias("_offset"))
+    ranked = local.join(offsets, ["_part", *by], "inner")
+    return ranked.withColumn(name, (F.col("_local") + F.col("_offset")).cast("int")) \
+        .drop("_part", "_local", "_offset")

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from grossnet.functions.fiscal import fiscal_date
 from grossnet.functions.codes import trim_space
+from grossnet.operators.ranking import rank_in_groups
 from grossnet.sources.schemas import DESCRIPTIVE_COLUMNS, TABLE_KEYS, TABLE_NAMES
 from grossnet.sources.tables import TableSet, table_path
 
@@ -84,8 +85,8 @@ VALUE_COUNT_COLUMNS = {
 def value_counts(spark: SparkSession, root: str) -> DataFrame:
     """Frequency of every value of the categorical columns, most frequent first.
 
-    Values are counted per (table, column) with a partial aggregation; only the
-    distinct values are ranked.
+    Values are counted per (table, column) with a partial aggregation; the
+    distinct values are then ranked without gathering a column in one task.
     """
     t = TableSet(spark, root)
     frames = []
@@ -100,10 +101,9 @@ def value_counts(spark: SparkSession, root: str) -> DataFrame:
                       .groupBy("column_name", "value").agg(F.count("*").alias("rows"))
                       .withColumn("table_name", F.lit(name)))
     counts = _union(frames)
-    w = Window.partitionBy("table_name", "column_name").orderBy(F.col("rows").desc(),
-                                                                F.col("value").asc())
-    return counts.select("table_name", "column_name", "value", "rows",
-                         F.row_number().over(w).alias("rank_in_column"))
+    ranked = rank_in_groups(counts, ["table_name", "column_name"],
+                            [F.col("rows").desc(), F.col("value").asc()], "rank_in_column")
+    return ranked.select("table_name", "column_name", "value", "rows", "rank_in_column")
 
 
 RANGE_TABLES = ["dim_customer", "fact_sales_monthly", "fact_forecast_monthly",

@@ -84,3 +84,15 @@ def test_update_from_join_nulls_unmatched_rows(spark):
     rows = sorted(update_from_join(sales, price, ["p"], "amount",
                                    F.col("q") * F.col("price")).collect())
     assert [tuple(r) for r in rows] == [("P1", 2, 20.0), ("P2", 3, None)]
+
+
+def test_rank_in_groups_equals_a_window_rank(spark):
+    from pyspark.sql import Window, functions as F
+    from grossnet.operators.ranking import rank_in_groups
+    rows = [(g, f"v{i:03d}", (i * 7) % 5) for g in ["a", "b", "c"] for i in range(60 if g == "a" else 7)]
+    df = spark.createDataFrame(rows, "g string, value string, n int")
+    order = [F.col("n").desc(), F.col("value").asc()]
+    got = rank_in_groups(df, ["g"], order, "r", partitions=5)
+    want = df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    assert sorted(map(tuple, got.select("g", "value", "r").collect())) == \
+        sorted(map(tuple, want.select("g", "value", "r").collect()))
