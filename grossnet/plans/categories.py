@@ -17,7 +17,8 @@ from grossnet.operators.grid import fill_grid, year_grid
 from grossnet.operators.ranking import dense_rank_desc, global_top_n, top_n_per_group
 from grossnet.operators.pnl import unit_cost_lookup
 from grossnet.operators.stats import correlation_matrix, pearson_correlation
-from grossnet.plans.common import gross_rows_of, pnl_of, sum0, tables, with_category
+from grossnet.plans.common import (gross_rows_of, materialize, pnl_of, sum0, tables,
+                                  with_category)
 from grossnet.sources.tables import TableSet
 
 PNL_TOTALS = ["manufacturing_cost", "cost_of_goods", "gross_sales", "net_sales",
@@ -33,8 +34,10 @@ def _dense_category_totals(rows: DataFrame, dim_product: DataFrame, measure: str
                            out: str) -> DataFrame:
     """Rounded millions of ``measure`` for every category x occurring fiscal year."""
     rows = rows.where(F.col("category").isNotNull() & F.col("fiscal_year").isNotNull())
-    totals = rows.groupBy("fiscal_year", "category").agg(F.sum(measure).alias("_sum"))
-    grid = year_grid(dim_product, "category", rows)
+    totals = materialize(rows.groupBy("fiscal_year", "category").agg(F.sum(measure).alias("_sum")))
+    # the years of the totals are the years of the rows; reading them from the
+    # materialized aggregate keeps the sales fact to a single scan
+    grid = year_grid(dim_product, "category", totals)
     filled = fill_grid(grid, totals, ["category", "fiscal_year"], ["_sum"])
     return filled.select(F.col("fiscal_year").cast("smallint").alias("fiscal_year"),
                          "category",
@@ -90,7 +93,7 @@ def top_categories_by_profit(spark: SparkSession, root: str, n: int = 3) -> Data
 
 def top_category_history(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """All years of revenue for every category that was ever in a year's top n."""
-    revenue = revenue_by_category(spark, root)
+    revenue = materialize(revenue_by_category(spark, root))
     top = _top_categories(revenue, "gross_sales_millions", n).select("category")
     return (revenue.join(top, "category", "left_semi")
             .select("category", "fiscal_year", "gross_sales_millions"))
@@ -164,7 +167,7 @@ def focus_category_margins(spark: SparkSession, root: str,
     over all years are chosen and shown in ascending name order.
     """
     t = tables(spark, root)
-    margins = category_margins_of(t)
+    margins = materialize(category_margins_of(t))
     if categories is None:
         totals = margins.groupBy("category").agg(
             F.sum("manufacturing_cost_millions").alias("_cost"))
@@ -272,8 +275,9 @@ def category_yoy_growth(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     rows = with_category(gross_rows_of(t), t["dim_product"])
     rows = rows.where(F.col("category").isNotNull() & F.col("fiscal_year").isNotNull())
-    totals = rows.groupBy("fiscal_year", "category").agg(F.sum("gross_sales").alias("gross_sales"))
-    grid = fill_grid(year_grid(t["dim_product"], "category", rows), totals,
+    totals = materialize(rows.groupBy("fiscal_year", "category")
+                         .agg(F.sum("gross_sales").alias("gross_sales")))
+    grid = fill_grid(year_grid(t["dim_product"], "category", totals), totals,
                      ["category", "fiscal_year"], ["gross_sales"])
     prev = grid.select("category", (F.col("fiscal_year") + 1).alias("fiscal_year"),
                        F.col("gross_sales").alias("_prev"))
@@ -294,44 +298,65 @@ def seasonality_index(spark: SparkSession, root: str) -> DataFrame:
     complete fiscal years (those with sales dated in all twelve months)."""
     t = tables(spark, root)
     rows = _category_rows_all(t).where(F.col("date").isNotNull())
-    complete = (rows.groupBy("fiscal_year")
-                .agg(F.count_distinct(F.month("date")).alias("_months"))
+    # one aggregate of the sales rows; everything below is derived from it
+    sums = materialize(rows.groupBy("category", "fiscal_year",
+                                    F.month("date").alias("month_number"))
+                       .agg(F.sum("gross_sales").alias("gross_sales")))
+    complete = (sums.groupBy("fiscal_year")
+                .agg(F.count_distinct("month_number").alias("_months"))
                 .where(F.col("_months") == 12).select("fiscal_year"))
-    kept = rows.join(complete, "fiscal_year", "left_semi")
-    sums = (kept.groupBy("category", F.month("date").alias("month_number"))
-            .agg(F.sum("gross_sales").alias("gross_sales")))
+    kept = sums.join(complete, "fiscal_year", "left_semi")
+    per_month = kept.groupBy("category", "month_number").agg(F.sum("gross_sales").alias("gross_sales"))
     # every category with rows in those years gets all twelve months (0 when unsold)
     grid = (kept.select("category").distinct()
             .select("category", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month_number")))
-    monthly = grid.join(sums, grid.category.eqNullSafe(sums.category)
-                        & (grid.month_number == sums.month_number), "left").select(
+    monthly = grid.join(per_month, grid.category.eqNullSafe(per_month.category)
+                        & (grid.month_number == per_month.month_number), "left").select(
         grid.category, grid.month_number,
-        F.coalesce(sums.gross_sales, F.lit(0.0)).alias("gross_sales"))
+        F.coalesce(per_month.gross_sales, F.lit(0.0)).alias("gross_sales"))
     total = F.sum("gross_sales").over(Window.partitionBy("category"))
     return monthly.select("category", F.col("month_number").cast("int"), "gross_sales",
                           F.try_divide(F.col("gross_sales"), total / F.lit(12.0))
                           .alias("seasonal_index"))
 
 
+def _sorted_median(values) -> "Column":
+    """Median of a sorted array: the middle value, or the mean of the two middle ones."""
+    n = F.size(values)
+    lower = F.element_at(values, F.floor((n + 1) / 2).cast("int"))
+    upper = F.element_at(values, F.ceil((n + 1) / 2).cast("int"))
+    return (lower + upper) / F.lit(2.0)
+
+
 def sales_anomalies(spark: SparkSession, root: str, k: float = 3.0) -> DataFrame:
     """Months whose category gross sales lie more than k median absolute
-    deviations from the category's median month."""
+    deviations from the category's median month.
+
+    The sales rows are aggregated once to (category, month); the month list,
+    the dense grid and the per-category median and deviation all come from
+    that aggregate.  A category's monthly values (one per calendar month, so
+    bounded by the calendar) are sorted in an array to take both medians.
+    """
     t = tables(spark, root)
-    rows = _category_rows_all(t)
-    months = rows.select("date").where(F.col("date").isNotNull()).distinct()
-    cats = rows.select("category").distinct()
-    monthly_sum = (rows.where(F.col("date").isNotNull())
-                   .groupBy("category", "date").agg(F.sum("gross_sales").alias("gross_sales")))
-    # Every category with rows gets every sales month (0 when it sold nothing).
-    month_list = months.agg(F.collect_set("date").alias("d")).scalar()
-    grid = cats.select("category", F.explode(month_list).alias("date"))
-    monthly = fill_grid(grid, monthly_sum, ["category", "date"], ["gross_sales"])
-    # category may be null (products missing from the dimension): join null-safely.
-    med = monthly.groupBy("category").agg(F.median("gross_sales").alias("median"))
-    dev = monthly.join(med, monthly.category.eqNullSafe(med.category)).drop(med.category)
-    mad = dev.groupBy("category").agg(
-        F.median(F.abs(F.col("gross_sales") - F.col("median"))).alias("mad"))
-    out = dev.join(mad, dev.category.eqNullSafe(mad.category)).drop(mad.category)
+    sums = materialize(_category_rows_all(t).groupBy("category", "date")
+                       .agg(F.sum("gross_sales").alias("gross_sales")))
+    dated = sums.where(F.col("date").isNotNull())
+    month_list = dated.agg(F.sort_array(F.collect_set("date"))).scalar()
+    grid = sums.select("category").distinct().select("category",
+                                                      F.explode(month_list).alias("date"))
+    found = dated.select(F.col("category").alias("_c"), F.col("date").alias("_d"),
+                         F.col("gross_sales").alias("_s"))
+    monthly = grid.join(found, F.col("category").eqNullSafe(F.col("_c"))
+                        & (F.col("date") == F.col("_d")), "left").select(
+        "category", "date", F.coalesce(F.col("_s"), F.lit(0.0)).alias("gross_sales"))
+    values = monthly.groupBy("category").agg(F.sort_array(F.collect_list("gross_sales")).alias("_v"))
+    median = _sorted_median(F.col("_v"))
+    stats = values.select("category", median.alias("median"), "_v").select(
+        "category", "median",
+        _sorted_median(F.sort_array(F.transform("_v", lambda x: F.abs(x - F.col("median")))))
+        .alias("mad"))
+    stats = stats.withColumnRenamed("category", "_c")
+    out = monthly.join(stats, F.col("category").eqNullSafe(F.col("_c"))).drop("_c")
     deviation = F.abs(F.col("gross_sales") - F.col("median"))
     flag = F.when(F.col("mad") == 0, deviation > 0).otherwise(deviation > F.lit(k) * F.col("mad"))
     return out.select("category", "date", "gross_sales", "median", "mad",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grossnet.operators import pnl as P
+from grossnet.session import shared_work_dir
 from grossnet.sources.tables import TableSet
 
 
@@ -35,3 +36,15 @@ def with_category(df: DataFrame, dim_product: DataFrame) -> DataFrame:
 def sum0(col: str, alias: str | None = None):
     """Sum skipping nulls, 0 when every value is null."""
     return F.coalesce(F.sum(col), F.lit(0.0)).alias(alias or col)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a small aggregate once to the shared checkpoint folder and read it
+    from there.
+
+    Used where an aggregate feeds several branches of a report (its list of
+    years, its grid and its values): the sales scan below it then runs once,
+    and the reliable checkpoint survives the loss of an executor.
+    """
+    shared_work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
