@@ -3,6 +3,7 @@ rows and quarantine the rest for correction at the source."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,14 +33,14 @@ def clean_tables(spark: SparkSession, tables: dict[str, DataFrame], out_root: st
     Returns per table a reader of the written, status-partitioned rows (read
     with the written schema, so an empty table reads back empty).
     """
-    written = {}
-    for name, df in tables.items():
-        path = f"{out_root}/{name}"
-        tagged = tag_failures(df, name)
-        write_tagged(tagged, path)
-        schema = tagged.schema.add("status", "string")
-        written[name] = spark.read.schema(schema).parquet(path)
-    return written
+    tagged = {name: tag_failures(df, name) for name, df in tables.items()}
+    # the tables are independent: write them as concurrent Spark jobs
+    with ThreadPoolExecutor(max_workers=min(8, len(tagged))) as pool:
+        for future in [pool.submit(write_tagged, df, f"{out_root}/{name}")
+                       for name, df in tagged.items()]:
+            future.result()
+    return {name: spark.read.schema(df.schema.add("status", "string"))
+            .parquet(f"{out_root}/{name}") for name, df in tagged.items()}
 
 
 def clean_and_validate_tables(spark: SparkSession, root: str,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from grossnet.functions.numeric import percent_of
 from grossnet.operators.ranking import top_n_per_group
-from grossnet.plans.common import pnl_of, sum0, tables
+from grossnet.plans.common import materialize, pnl_of, sum0, tables
 
 
 def market_pnl(spark: SparkSession, root: str) -> DataFrame:
@@ -95,7 +95,8 @@ def approx_frequent_customers(spark: SparkSession, root: str,
     capacity = int(math.ceil(20.0 / share))
     codes = tables(spark, root)["fact_sales_monthly"].select("customer_code")
     partial = codes.mapInPandas(_misra_gries(capacity), "customer_code long, count long")
-    merged = partial.groupBy("customer_code").agg(F.sum("count").alias("count"))
+    # at most capacity x partitions rows: materialized so the scan runs once
+    merged = materialize(partial.groupBy("customer_code").agg(F.sum("count").alias("count")))
     total = merged.where(F.col("customer_code").isNull()).agg(
         F.sum("count").cast("double")).scalar()
     error = total / F.lit(float(capacity + 1))

@@ -4,6 +4,7 @@ restore table sets, and the resumable end-to-end refresh."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -185,21 +186,27 @@ class Refresh:
     def read(self, stage: str, name: str) -> DataFrame:
         return read_published(self.spark, self.out(stage, name))
 
+    def publish_all(self, outputs: dict[str, DataFrame]) -> None:
+        """Publish a stage's independent tables as concurrent Spark jobs."""
+        with ThreadPoolExecutor(max_workers=min(8, len(outputs))) as pool:
+            for future in [pool.submit(publish, df, path) for path, df in outputs.items()]:
+                future.result()
+
     # stages ----------------------------------------------------------------
     def stage_copy(self) -> None:
-        for name in RATE_TABLES:
-            typed = self.src[name].select(*[F.col(f.name).cast(f.dataType)
-                                            for f in RAW_SCHEMAS[name].fields])
-            publish(typed, self.out("copy", name))
+        self.publish_all({
+            self.out("copy", name): self.src[name].select(
+                *[F.col(f.name).cast(f.dataType) for f in RAW_SCHEMAS[name].fields])
+            for name in RATE_TABLES})
 
     def stage_narrow(self) -> None:
-        publish(narrow_fact(self.src["fact_sales_monthly"]),
-                self.out("narrow", "fact_sales_monthly"))
-        publish(narrow_fact(self.src["fact_forecast_monthly"]),
-                self.out("narrow", "fact_forecast_monthly"))
         post = self.read("copy", "post_invoice_deductions")
-        publish(post.withColumn("fiscal_year", fiscal_year("date")),
-                self.out("narrow", "post_invoice_deductions"))
+        self.publish_all({
+            self.out("narrow", "fact_sales_monthly"): narrow_fact(self.src["fact_sales_monthly"]),
+            self.out("narrow", "fact_forecast_monthly"):
+                narrow_fact(self.src["fact_forecast_monthly"]),
+            self.out("narrow", "post_invoice_deductions"):
+                post.withColumn("fiscal_year", fiscal_year("date"))})
 
     def _stage_inputs(self) -> dict[str, DataFrame]:
         inputs = {n: self.src[n] for n in ["dim_customer", "dim_market", "dim_product"]}
@@ -210,9 +217,8 @@ class Refresh:
         return inputs
 
     def stage_clean(self) -> None:
-        for name, df in self._stage_inputs().items():
-            tagged = tag_failures(df, name)
-            publish(tagged, self.out("clean", f"{name}_tagged"))
+        self.publish_all({self.out("clean", f"{name}_tagged"): tag_failures(df, name)
+                          for name, df in self._stage_inputs().items()})
 
     def kept(self, name: str) -> DataFrame:
         return kept_rows(self.read("clean", f"{name}_tagged"))
@@ -225,11 +231,12 @@ class Refresh:
         publish(pnl, self.out("pnl", "fact_sales_monthly"))
 
     def stage_split(self) -> None:
-        for half, rows in split_halves(self.kept("post_invoice_deductions"),
-                                       self.cutoff).items():
-            publish(rows, self.out("split", f"post_invoice_deductions_{half}"))
+        halves = split_halves(self.kept("post_invoice_deductions"), self.cutoff)
+        self.publish_all({self.out("split", f"post_invoice_deductions_{half}"): rows
+                          for half, rows in halves.items()})
 
     def stage_publish(self) -> None:
+        outputs = {}
         for name in PUBLISHED:
             if name == "fact_sales_monthly":
                 df = self.read("pnl", name)
@@ -237,7 +244,8 @@ class Refresh:
                 df = self.read("split", name)
             else:
                 df = self.kept(name)
-            publish(df, f"{self.run}/published/{name}")
+            outputs[f"{self.run}/published/{name}"] = df
+        self.publish_all(outputs)
 
     def run_all(self) -> DataFrame:
         done = self.done_stages()
