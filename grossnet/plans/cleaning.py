@@ -27,20 +27,38 @@ def write_tagged(tagged: DataFrame, path: str) -> None:
         .partitionBy("status").parquet(path)
 
 
+def write_quarantine(written: DataFrame, table: str, path: str) -> None:
+    """Write one row per failing value of the quarantined rows: table name,
+    failing column, its raw text and the whole row for correction at the source."""
+    rows = written.where(F.col("status") == "quarantined")
+    source_cols = [c for c in rows.columns if c not in (FAILURES, "status")]
+    (rows.select(F.lit(table).alias("table_name"), F.explode(FAILURES).alias("_f"),
+                 F.to_json(F.struct(*source_cols)).alias("row"))
+     .select("table_name", "_f.column_name", "_f.raw_value", "row")
+     .write.mode("errorifexists").parquet(path))
+
+
 def clean_tables(spark: SparkSession, tables: dict[str, DataFrame], out_root: str) -> dict:
     """Write cleaned and quarantined rows of each table under ``out_root``.
 
-    Returns per table a reader of the written, status-partitioned rows (read
-    with the written schema, so an empty table reads back empty).
+    ``<out_root>/<table>/status=kept`` holds the cleaned table,
+    ``status=quarantined`` the rows that failed, and ``<out_root>/quarantine/<table>``
+    one row per failing value.  Returns per table a reader of the written rows
+    (read with the written schema, so an empty table reads back empty).
     """
     tagged = {name: tag_failures(df, name) for name, df in tables.items()}
-    # the tables are independent: write them as concurrent Spark jobs
+
+    def clean_one(name: str) -> DataFrame:
+        write_tagged(tagged[name], f"{out_root}/{name}")
+        written = spark.read.schema(tagged[name].schema.add("status", "string")) \
+            .parquet(f"{out_root}/{name}")
+        write_quarantine(written, name, f"{out_root}/quarantine/{name}")
+        return written
+
+    # the tables are independent: clean them as concurrent Spark jobs
     with ThreadPoolExecutor(max_workers=min(8, len(tagged))) as pool:
-        for future in [pool.submit(write_tagged, df, f"{out_root}/{name}")
-                       for name, df in tagged.items()]:
-            future.result()
-    return {name: spark.read.schema(df.schema.add("status", "string"))
-            .parquet(f"{out_root}/{name}") for name, df in tagged.items()}
+        futures = {name: pool.submit(clean_one, name) for name in tagged}
+        return {name: future.result() for name, future in futures.items()}
 
 
 def clean_and_validate_tables(spark: SparkSession, root: str,

@@ -8,6 +8,7 @@ counted once and quantities summed per key.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,9 @@ from pyspark.sql import functions as F
 from grossnet.functions.fiscal import fiscal_year
 from grossnet.functions.numeric import percent_of
 from grossnet.operators.pnl import SALE_KEY
-from grossnet.plans.common import tables
+from grossnet.plans.common import materialize, tables
+from grossnet.session import new_run_dir
+from grossnet.sources.publish import publish, read_published
 from grossnet.plans.versions import current_versions
 from grossnet.sources.tables import TableSet
 
@@ -75,6 +78,8 @@ def forecast_coverage(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("_s").isNull() & F.col("_f").isNotNull()).alias("forecast_only"))
 
 
+LOG = logging.getLogger(__name__)
+
 # -- demand model -------------------------------------------------------------------
 
 # Candidate weights of the blend: forecast weight and trailing-year mean weight.
@@ -128,15 +133,7 @@ def _inputs(t: TableSet, holdout_start: dt.date):
     return actual, training, forecast_per_key(t["fact_forecast_monthly"])
 
 
-def demand_forecast_model(spark: SparkSession, root: str,
-                          holdout_start: dt.date = dt.date(2021, 1, 1)) -> DataFrame:
-    """Predict monthly units per product and customer for the held-out period.
-
-    The model blends the key's forecast with its mean monthly units over the
-    previous twelve months; the weights are fitted on the last year before the
-    holdout using only sales rows dated before ``holdout_start``.
-    """
-    t = tables(spark, root)
+def _predict(t: TableSet, holdout_start: dt.date) -> DataFrame:
     actual, training, forecast = _inputs(t, holdout_start)
     a, b = fit_blend(_features(training, forecast, _add_months(holdout_start, -12)))
     # keys to predict: every current version dated in the holdout period
@@ -152,20 +149,45 @@ def demand_forecast_model(spark: SparkSession, root: str,
     return feats.select(*SALE_KEY, _prediction(a, b).alias("predicted_quantity"))
 
 
-def demand_forecast_scores(spark: SparkSession, root: str,
-                           holdout_start: dt.date = dt.date(2021, 1, 1)) -> DataFrame:
-    """WAPE of the demand model and of the same-month-last-year baseline on the
-    holdout keys with a known actual."""
-    t = tables(spark, root)
+def score_predictions(t: TableSet, predictions: DataFrame) -> DataFrame:
+    """WAPE of the predictions and of the same-month-last-year baseline over the
+    predicted keys with a known actual."""
     actual = current_versions(t["fact_sales_monthly"]).select(
         *SALE_KEY, F.col("sold_quantity").cast("double").alias("y"))
-    pred = demand_forecast_model(spark, root, holdout_start)
     last_year = actual.select(F.add_months("date", 12).alias("date"), "product_code",
                               "customer_code", F.col("y").alias("baseline"))
-    scored = (pred.join(actual, SALE_KEY, "inner").where(F.col("y").isNotNull())
+    scored = (predictions.join(actual, SALE_KEY, "inner").where(F.col("y").isNotNull())
               .join(last_year, SALE_KEY, "left"))
     return scored.agg(
         (F.sum(F.abs(F.col("predicted_quantity") - F.col("y"))) / F.sum(F.abs("y")))
         .alias("model_wape"),
         (F.sum(F.abs(F.coalesce("baseline", F.lit(0.0)) - F.col("y"))) / F.sum(F.abs("y")))
         .alias("baseline_wape"))
+
+
+def demand_forecast_model(spark: SparkSession, root: str,
+                          holdout_start: dt.date = dt.date(2021, 1, 1),
+                          report_path: str | None = None) -> DataFrame:
+    """Predict monthly units per product and customer for the held-out period.
+
+    The model blends the key's forecast with its mean monthly units over the
+    previous twelve months; the weights are fitted on the last year before the
+    holdout using only sales rows dated before ``holdout_start``.  The model's
+    and the baseline's WAPE are published as a one-row report table and logged.
+    """
+    t = tables(spark, root)
+    predictions = materialize(_predict(t, holdout_start))
+    report_path = report_path or f"{new_run_dir(spark, 'demand-model')}/scores"
+    publish(score_predictions(t, predictions), report_path)
+    scores = read_published(spark, report_path).first()
+    LOG.info("demand model WAPE %.4f, same-month-last-year baseline WAPE %.4f",
+             scores["model_wape"] or float("nan"), scores["baseline_wape"] or float("nan"))
+    return predictions
+
+
+def demand_forecast_scores(spark: SparkSession, root: str,
+                           holdout_start: dt.date = dt.date(2021, 1, 1)) -> DataFrame:
+    """WAPE of the demand model and of the same-month-last-year baseline on the
+    holdout keys with a known actual."""
+    t = tables(spark, root)
+    return score_predictions(t, materialize(_predict(t, holdout_start)))

@@ -35,13 +35,19 @@ def _dirty_root(spark, path):
 
 
 def test_clean_keeps_or_quarantines_every_row(spark, scratch):
-    root = _dirty_root(spark, scratch)
-    counts = {r.table_name: r for r in cleaning.clean_and_validate_tables(spark, root).collect()}
+    root = _dirty_root(spark, f"{scratch}/in")
+    out = f"{scratch}/out"
+    counts = {r.table_name: r
+              for r in cleaning.clean_and_validate_tables(spark, root, out_root=out).collect()}
     sales = counts["fact_sales_monthly"]
     assert (sales.rows_in, sales.rows_kept, sales.rows_quarantined) == (4, 2, 2)
     pre = counts["pre_invoice_deductions"]
     assert (pre.rows_in, pre.rows_kept, pre.rows_quarantined) == (3, 1, 2)
     assert all(r.rows_in == r.rows_kept + r.rows_quarantined for r in counts.values())
+    written = sorted((r.table_name, r.column_name, r.raw_value)
+                     for r in spark.read.parquet(f"{out}/quarantine/fact_sales_monthly").collect())
+    assert written == [("fact_sales_monthly", "customer_code", "3000000000"),
+                       ("fact_sales_monthly", "sold_quantity", "40000")]
     values = sorted((r.table_name, r.column_name, r.raw_value)
                     for r in cleaning.quarantined_rows(spark, root).collect())
     assert values == [("fact_sales_monthly", "customer_code", "3000000000"),
