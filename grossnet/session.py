@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 # lookup is broadcast only when it is actually small) and splits skewed join
 # partitions, which matters because one key account holds a large share of the
 # sales rows.  The planning-time broadcast limit stays at 10 MB because it is
-# judged on compressed file sizes; the runtime limit, judged on measured
+# estimated from compressed file sizes; the runtime limit, set by measured
 # shuffle output, is 64 MB.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",

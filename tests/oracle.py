@@ -19,7 +19,7 @@ TABLES = ["dim_customer", "dim_market", "dim_product", "fact_sales_monthly",
           "pre_invoice_deductions", "post_invoice_deductions"]
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
