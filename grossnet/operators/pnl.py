@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 from grossnet.functions.codes import parse_int_code
 from grossnet.functions.fiscal import fiscal_year
 from grossnet.functions.numeric import percent_of
+from grossnet.operators.joins import (DEFAULT_BUCKETS, SALT, add_salt, salted_left_join,
+                                      spread_left_join)
 
 SALE_KEY = ["date", "product_code", "customer_code"]
 
@@ -103,26 +105,42 @@ def gross_sales_expr() -> Column:
 
 def with_gross_sales(sales: DataFrame, gross_price: DataFrame) -> DataFrame:
     """Left join to the price list; gross_sales = unit price x sold quantity."""
-    return (sales.join(price_lookup(gross_price), ["product_code", "fiscal_year"], "left")
-            .withColumn("gross_sales", gross_sales_expr())
-            .drop("gross_price"))
+    joined = spread_left_join(sales, price_lookup(gross_price), ["product_code", "fiscal_year"],
+                              ["customer_code", "date"])
+    return joined.withColumn("gross_sales", gross_sales_expr()).drop("gross_price")
 
 
 def pnl_rows(sales: DataFrame, gross_price: DataFrame, pre: DataFrame,
              post: DataFrame, cost: DataFrame, dim_customer: DataFrame,
-             freight: DataFrame, keep: list[str] | None = None) -> DataFrame:
+             freight: DataFrame, keep: list[str] | None = None,
+             buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Sales rows (with fiscal_year) enriched with the full P&L.
 
     ``keep`` lists extra intermediate columns to retain (e.g. the matched unit
-    manufacturing cost or the market).
+    manufacturing cost or the market).  The per-product, per-customer and
+    per-market lookups are salted over ``buckets`` so that a key holding a large
+    share of the sales rows is split across tasks when the lookup is not
+    broadcast; the post-invoice join is on the full sale key and needs no salt.
     """
-    joined = (sales
-              .join(post_invoice_lookup(post), SALE_KEY, "left")
-              .join(price_lookup(gross_price), ["product_code", "fiscal_year"], "left")
-              .join(pre_invoice_lookup(pre), ["customer_code", "fiscal_year"], "left")
-              .join(unit_cost_lookup(cost), ["product_code", "fiscal_year"], "left")
-              .join(customer_market_lookup(dim_customer), ["customer_code"], "left")
-              .join(freight_lookup(freight), ["market", "fiscal_year"], "left"))
+    joined = sales.join(post_invoice_lookup(post), SALE_KEY, "left")
+    if buckets > 1:
+        # one salt per sales row, from the whole sale key: it spreads a hot
+        # product, customer or market alike
+        joined = add_salt(joined, SALE_KEY, buckets)
+        for lookup, keys in [(price_lookup(gross_price), ["product_code", "fiscal_year"]),
+                             (pre_invoice_lookup(pre), ["customer_code", "fiscal_year"]),
+                             (unit_cost_lookup(cost), ["product_code", "fiscal_year"]),
+                             (customer_market_lookup(dim_customer), ["customer_code"]),
+                             (freight_lookup(freight), ["market", "fiscal_year"])]:
+            joined = salted_left_join(joined, lookup, keys, buckets)
+        joined = joined.drop(SALT)
+    else:
+        joined = (joined
+                  .join(price_lookup(gross_price), ["product_code", "fiscal_year"], "left")
+                  .join(pre_invoice_lookup(pre), ["customer_code", "fiscal_year"], "left")
+                  .join(unit_cost_lookup(cost), ["product_code", "fiscal_year"], "left")
+                  .join(customer_market_lookup(dim_customer), ["customer_code"], "left")
+                  .join(freight_lookup(freight), ["market", "fiscal_year"], "left"))
     gross = gross_sales_expr()
     qty = F.col("sold_quantity").cast("double")
     out = (joined

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grossnet.operators import pnl as P
+from grossnet.operators.joins import spread_left_join
 from grossnet.session import shared_work_dir
 from grossnet.sources.tables import TableSet
 
@@ -29,8 +30,13 @@ def gross_rows_of(t: TableSet) -> DataFrame:
 
 
 def with_category(df: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Left join to the product dimension's category; repeated codes multiply rows."""
-    return df.join(dim_product.select("product_code", "category"), "product_code", "left")
+    """Left join to the product dimension's category; repeated codes multiply rows.
+
+    Salted on the customer and month so a best-selling product is split over
+    several tasks when the dimension is not broadcast.
+    """
+    return spread_left_join(df, dim_product.select("product_code", "category"),
+                            ["product_code"], ["customer_code", "date"])
 
 
 def sum0(col: str, alias: str | None = None):

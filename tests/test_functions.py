@@ -96,3 +96,17 @@ def test_rank_in_groups_equals_a_window_rank(spark):
     want = df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
     assert sorted(map(tuple, got.select("g", "value", "r").collect())) == \
         sorted(map(tuple, want.select("g", "value", "r").collect()))
+
+
+def test_spread_left_join_equals_the_plain_left_join(spark):
+    from grossnet.operators.joins import spread_left_join
+    # one hot key holding most rows, a missed key, a null key and a repeated lookup key
+    left = spark.createDataFrame(
+        [("hot", i, f"d{i % 7}") for i in range(200)] + [("cold", 1, "d1"), ("gone", 2, "d2"),
+                                                        (None, 3, "d3")],
+        "k string, q int, d string")
+    right = spark.createDataFrame([("hot", 1.0), ("cold", 2.0), ("cold", 3.0)], "k string, v double")
+    got = sorted(map(tuple, spread_left_join(left, right, ["k"], ["q", "d"], buckets=8).collect()),
+                 key=str)
+    want = sorted(map(tuple, left.join(right, ["k"], "left").collect()), key=str)
+    assert got == want and len(got) == 204
