@@ -15,6 +15,7 @@ from grossnet.functions.numeric import (millions, percent_of, round_half_even,
                                         zero_if_invalid)
 from grossnet.operators.grid import fill_grid, year_grid
 from grossnet.operators.ranking import dense_rank_desc, global_top_n, top_n_per_group
+from grossnet.operators.joins import spread_left_join
 from grossnet.operators.pnl import unit_cost_lookup
 from grossnet.operators.stats import correlation_matrix, pearson_correlation
 from grossnet.plans.common import (gross_rows_of, materialize, pnl_of, sum0, tables,
@@ -121,8 +122,8 @@ def category_pnl_units(t: TableSet) -> DataFrame:
     counts the unit cost once per row, not times quantity, as the cost report
     always has.
     """
-    rows = pnl_of(t).join(unit_cost_lookup(t["manufacturing_cost"]),
-                          ["product_code", "fiscal_year"], "left")
+    rows = spread_left_join(pnl_of(t), unit_cost_lookup(t["manufacturing_cost"]),
+                            ["product_code", "fiscal_year"], ["customer_code", "date"])
     rows = with_category(rows, t["dim_product"])
     rows = rows.where(F.col("category").isNotNull() & F.col("fiscal_year").isNotNull())
     return rows.groupBy("category", "fiscal_year").agg(*[sum0(m) for m in PNL_TOTALS])

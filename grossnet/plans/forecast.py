@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from grossnet.functions.fiscal import fiscal_year
 from grossnet.functions.numeric import percent_of
 from grossnet.operators.pnl import SALE_KEY
-from grossnet.plans.common import materialize, tables
+from grossnet.plans.common import materialize, tables, with_category
 from grossnet.session import new_run_dir
 from grossnet.sources.publish import publish, read_published
 from grossnet.plans.versions import current_versions
@@ -51,7 +51,7 @@ def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
             .where(F.col("date") <= last)
             .select(*SALE_KEY, F.coalesce("actual", F.lit(0)).alias("actual"),
                     F.coalesce("forecast", F.lit(0)).alias("forecast")))
-    rows = (keys.join(t["dim_product"].select("product_code", "category"), "product_code", "left")
+    rows = (with_category(keys, t["dim_product"])
             .withColumn("fiscal_year", fiscal_year("date")))
     out = rows.groupBy("category", "fiscal_year").agg(
         F.sum("actual").alias("actual_quantity"), F.sum("forecast").alias("forecast_quantity"),

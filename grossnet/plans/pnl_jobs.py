@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from grossnet.functions.codes import parse_int_code
 from grossnet.operators import pnl as P
+from grossnet.operators.joins import spread_left_join
 from grossnet.plans.common import pnl_of, sum0, tables
 from grossnet.sources.tables import TableSet
 
@@ -71,7 +72,7 @@ def _with_match_counts(t: TableSet) -> DataFrame:
         counts = (lookup.where(reduce(lambda a, b: a & b,
                                       [F.col(k).isNotNull() for k in keys]))
                   .groupBy(*keys).agg(F.count("*").alias(f"m_{name}")))
-        rows = rows.join(counts, keys, "left")
+        rows = spread_left_join(rows, counts, keys, P.SALE_KEY)
     return rows.select("fiscal_year", *[F.coalesce(F.col(f"m_{n}"), F.lit(0)).alias(f"m_{n}")
                                         for n in LOOKUPS])
 

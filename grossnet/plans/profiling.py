@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from grossnet.functions.fiscal import fiscal_date
 from grossnet.functions.codes import trim_space
+from grossnet.operators.joins import spread_left_join
 from grossnet.operators.ranking import rank_in_groups
 from grossnet.sources.schemas import DESCRIPTIVE_COLUMNS, TABLE_KEYS, TABLE_NAMES
 from grossnet.sources.tables import TableSet, table_path
@@ -238,7 +239,8 @@ def denormalised_attribute_mismatch(spark: SparkSession, root: str) -> DataFrame
                 F.lit(True).alias(f"_{dim_name}_hit"),
                 *[F.collect_set(_normal(dcol)).alias(f"_{fcol}_set")
                   for fcol, dcol in pairs.items()])
-            checked = checked.join(dim, code, "left")
+            checked = spread_left_join(checked, dim, [code],
+                                       ["product_code", "customer_code", "product"])
             per_col += [(fcol, f"_{dim_name}_hit") for fcol in pairs]
         aggs = [F.count("*").alias("_rows")]
         for fcol, hit in per_col:
