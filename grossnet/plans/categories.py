@@ -69,7 +69,9 @@ def profit_by_category(spark: SparkSession, root: str) -> DataFrame:
 
 # -- yearly top-n ---------------------------------------------------------------
 
-def _top_categories(dense: DataFrame, measure: str, n: int) -> DataFrame:
+def top_n_categories(dense: DataFrame, measure: str, n: int) -> DataFrame:
+    """The first n categories per fiscal year by ``measure`` (ties by category),
+    then dense-ranked among the kept rows."""
     kept = top_n_per_group(dense, ["fiscal_year"],
                            [F.col(measure).desc(), F.col("category").asc()], n,
                            position=None)
@@ -84,18 +86,18 @@ def top_categories_by_revenue(spark: SparkSession, root: str, n: int = 3) -> Dat
     and only the kept rows are ranked (values 5, 9, 5, 5, 9 keep 9, 9, 5 with
     ranks 1, 1, 2).
     """
-    return _top_categories(revenue_by_category(spark, root), "gross_sales_millions", n)
+    return top_n_categories(revenue_by_category(spark, root), "gross_sales_millions", n)
 
 
 def top_categories_by_profit(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """The n categories with the highest net profit per fiscal year, dense-ranked."""
-    return _top_categories(profit_by_category(spark, root), "net_profit_millions", n)
+    return top_n_categories(profit_by_category(spark, root), "net_profit_millions", n)
 
 
 def top_category_history(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """All years of revenue for every category that was ever in a year's top n."""
     revenue = materialize(revenue_by_category(spark, root))
-    top = _top_categories(revenue, "gross_sales_millions", n).select("category")
+    top = top_n_categories(revenue, "gross_sales_millions", n).select("category")
     return (revenue.join(top, "category", "left_semi")
             .select("category", "fiscal_year", "gross_sales_millions"))
 

@@ -10,7 +10,7 @@ import pytest
 
 from grossnet.functions import fiscal_date, fiscal_year, parse_int_code, round_half_even
 from grossnet.operators.stats import correlation_matrix, pearson_correlation
-from grossnet.plans.categories import _top_categories
+from grossnet.plans.categories import top_n_categories
 
 
 def test_fiscal_year_and_date(spark):
@@ -40,7 +40,7 @@ def test_top_n_keeps_first_rows_then_dense_ranks(spark):
     df = spark.createDataFrame([(2020, c, v) for c, v in
                                 [("a", 5.0), ("b", 9.0), ("c", 5.0), ("d", 5.0), ("e", 9.0)]],
                                "fiscal_year int, category string, m double")
-    got = [(r.category, r.rank) for r in _top_categories(df, "m", 3).orderBy("rank", "category").collect()]
+    got = [(r.category, r.rank) for r in top_n_categories(df, "m", 3).orderBy("rank", "category").collect()]
     assert got == [("b", 1), ("e", 1), ("a", 2)]
 
 
