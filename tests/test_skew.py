@@ -65,8 +65,8 @@ def test_salting_splits_the_hot_key(spark, no_broadcast):
     plain = pnl_rows(sales_rows(fact), price, pre, post, cost, dim, freight, buckets=1)
     salted = pnl_rows(sales_rows(fact), price, pre, post, cost, dim, freight, buckets=8)
     assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
-    # after the last (market-keyed) shuffle the hot market's rows (the key
-    # account plus a fifth of the rest, 47 %) sit in one partition without salt
-    # and are spread over several with it
-    assert _largest_partition_share(plain) > 0.45
+    # the last shuffle is keyed on (market, fiscal_year): without salt the hot
+    # market's larger year (47 % x 8/12 of the rows) sits in one partition; with
+    # salt it is spread over several
+    assert _largest_partition_share(plain) > 0.3
     assert _largest_partition_share(salted) < 0.2
