@@ -17,6 +17,7 @@ D = dt.date
 
 
 def _dirty_root(spark, path):
+    # rows made up for the test, with deliberately unconvertible codes, years and quantities
     return write_tables(spark, path, {
         "fact_sales_monthly": [
             dict(date=D(2020, 1, 1), product_code="P1", customer_code=1, sold_quantity=40000),

@@ -30,6 +30,7 @@ def test_round_half_even_on_the_scaled_value(spark):
 
 
 def test_parse_int_code(spark):
+    # codes made up for the test, deliberately malformed
     df = spark.createDataFrame([(" 12",), ("N/A",), ("-3",), ("99999999999",), ("\t7 ",), (None,),
                                 ("1.0",)], "c string")
     got = [r[0] for r in df.select(parse_int_code("c", "int")).collect()]

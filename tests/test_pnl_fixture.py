@@ -19,6 +19,7 @@ R = Decimal
 @pytest.fixture(scope="module")
 def root(spark, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("pnl-fixture"))
+    # customers, products and rates made up for the test; " 1" and "N/A" are deliberately dirty codes
     return write_tables(spark, path, {
         "dim_customer": [dict(customer_code=1, customer="One", market="North", platform="Web Shop"),
                          dict(customer_code=2, customer="Two", market="South", platform="Web Shop")],

@@ -30,6 +30,7 @@ def no_broadcast(spark):
 
 
 def _tables(spark):
+    # sales, customers and rates made up for the test
     customers = [HOT] + list(range(2, 202))
     rows = []
     for i in range(30_000):
