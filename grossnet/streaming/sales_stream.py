@@ -3,15 +3,15 @@
 Sales rows arrive as files; each job reads them with Structured Streaming,
 keeps per-key state in Spark's state store (checkpointed, so a restart resumes
 from the last committed batch without losing or repeating rows) and appends
-every micro-batch's changed rows to a change log:
+every micro-batch's output to a committed log:
 
-    <sink>/changes/batch_id=<n>/attempt=<id>/   rows whose state changed in batch n
-    <sink>/commits/                             (batch_id, attempt) of finished writes
+    <log>/data/batch_id=<n>/attempt=<id>/   rows written by one attempt of batch n
+    <log>/commits/                          (batch_id, attempt) of finished writes
 
 An attempt counts only once its commit record exists, and readers take one
 committed attempt per batch, so a batch replayed after a failure is never
-counted twice and nothing is ever deleted.  The current table is the newest
-change of every key.
+counted twice and nothing is ever deleted.  An upsert table is the newest
+change of every key; running totals are the sum of committed deltas.
 
 The stateful aggregations use ``max`` over (ingested_at, sold_quantity) and
 counts, which are order-independent, so results do not depend on batch
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from grossnet.functions.fiscal import arrived_within
 from grossnet.operators.pnl import SALE_KEY, pnl_rows, sales_rows, with_gross_sales
-from grossnet.plans.common import sum0, with_category
+from grossnet.plans.common import with_category
 from grossnet.plans.versions import winner_struct
 from grossnet.session import new_run_dir
 from grossnet.sources.publish import new_version
@@ -62,18 +62,74 @@ def _use_rocksdb(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
-def _run_to_change_log(updates: DataFrame, sink: str, checkpoint: str, transform=None) -> None:
-    """Run ``updates`` (an update-mode aggregation) until the available input is
-    consumed, appending each batch's changed rows to the change log."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = transform(batch) if transform else batch
+class CommittedLog:
+    """An append-only table of micro-batch outputs.
+
+    ``<root>/data/batch_id=<n>/attempt=<id>/...`` holds the rows written by one
+    attempt of batch n; ``<root>/commits`` records the attempts that finished.
+    Readers see committed attempts only, one per batch (all attempts of a
+    batch hold the same rows, since a replayed batch recomputes the same
+    output), so a replay after a failure never doubles a batch.
+    """
+
+    COMMIT_SCHEMA = "batch_id long, attempt string"
+
+    def __init__(self, root: str, partition_cols: tuple[str, ...] = ()):
+        self.root = root.rstrip("/")
+        self.partition_cols = list(partition_cols)
+
+    @property
+    def data(self) -> str:
+        return f"{self.root}/data"
+
+    def write(self, df: DataFrame, batch_id: int) -> str:
+        """Write ``df`` as a new, not yet committed attempt of ``batch_id``."""
         attempt = new_version()
-        (rows.withColumn("batch_id", F.lit(batch_id)).withColumn("attempt", F.lit(attempt))
-         .write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{sink}/changes"))
-        record = batch.sparkSession.range(1).select(F.lit(batch_id).alias("batch_id"),
-                                                    F.lit(attempt).alias("attempt"))
-        record.coalesce(1).write.mode("append").json(f"{sink}/commits")
+        (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .withColumn("attempt", F.lit(attempt))
+         .write.mode("append").partitionBy("batch_id", "attempt", *self.partition_cols)
+         .parquet(self.data))
+        return attempt
+
+    def read_attempt(self, spark: SparkSession, batch_id: int, attempt: str) -> DataFrame:
+        """The rows of one written attempt (committed or not)."""
+        return (spark.read.option("basePath", self.data)
+                .parquet(f"{self.data}/batch_id={batch_id}/attempt={attempt}")
+                .drop("batch_id", "attempt"))
+
+    def commit(self, spark: SparkSession, batch_id: int, attempt: str) -> None:
+        record = spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"),
+                                       F.lit(attempt).alias("attempt"))
+        record.coalesce(1).write.mode("append").json(f"{self.root}/commits")
+
+    def append(self, df: DataFrame, batch_id: int) -> None:
+        self.commit(df.sparkSession, batch_id, self.write(df, batch_id))
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """Committed rows with their batch_id, optionally of batches before ``before``."""
+        try:
+            commits = spark.read.schema(self.COMMIT_SCHEMA).json(f"{self.root}/commits")
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return None
+            raise
+        if before is not None:
+            commits = commits.where(F.col("batch_id") < before)
+        chosen = commits.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+        rows = spark.read.parquet(self.data)
+        return rows.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
+
+
+def newest_per_key(log: DataFrame, key: list[str]) -> DataFrame:
+    """For every key, the rows of its newest batch."""
+    newest = F.max("batch_id").over(Window.partitionBy(*key))
+    return log.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest")) \
+        .drop("_newest", "batch_id")
 
+
+def _run_update_stream(updates: DataFrame, checkpoint: str, write_batch) -> None:
+    """Run ``updates`` (an update-mode aggregation) until the available input is
+    consumed, handing every micro-batch to ``write_batch``."""
     query = (updates.writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
              .foreachBatch(write_batch)
@@ -82,15 +138,20 @@ def _run_to_change_log(updates: DataFrame, sink: str, checkpoint: str, transform
     query.awaitTermination()
 
 
+def _run_to_change_log(updates: DataFrame, sink: str, checkpoint: str, transform=None) -> None:
+    """Append each micro-batch's changed rows (optionally transformed) to the
+    change log at ``sink``."""
+    log = CommittedLog(sink)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        log.append(transform(batch) if transform else batch, batch_id)
+
+    _run_update_stream(updates, checkpoint, write_batch)
+
+
 def read_change_log(spark: SparkSession, sink: str, key: list[str]) -> DataFrame:
     """The current table: for every key, the rows of its newest change."""
-    commits = (spark.read.schema("batch_id long, attempt string").json(f"{sink}/commits")
-               .groupBy("batch_id").agg(F.max("attempt").alias("attempt")))
-    log = spark.read.parquet(f"{sink}/changes").join(commits, ["batch_id", "attempt"], "left_semi") \
-        .drop("attempt")
-    newest = F.max("batch_id").over(Window.partitionBy(*key))
-    return log.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest")) \
-        .drop("_newest", "batch_id")
+    return newest_per_key(CommittedLog(sink).read(spark), key)
 
 
 # -- current versions ---------------------------------------------------------------
@@ -145,27 +206,63 @@ def incremental_pnl_upsert(spark: SparkSession, root: str, run_root: str | None
 def stream_category_revenue_job(spark: SparkSession, lookups_root: str, source: str,
                                 sink: str, checkpoint: str,
                                 max_files_per_trigger: int = 1) -> DataFrame:
-    """Gross sales per fiscal year and category over the current sale versions.
-
-    The stream maintains the current version of every sale key; the category
-    totals are aggregated from that table, so a replaced version's contribution
-    is gone as soon as its replacement is committed.
+    """Gross sales per fiscal year and category over the current sale versions,
+    maintained incrementally.
+
+    The stream keeps the current version of every sale key in its state.  Each
+    micro-batch (the keys whose version changed) is written to a versions log
+    partitioned by month; the versions they replace are looked up in the
+    committed log, only in the months the batch touches; and the batch's signed
+    contributions (+ new version, - replaced version) per fiscal year and
+    category are appended to a deltas log.  The totals are the sums of the
+    committed deltas, so no batch reprocesses the whole table.
     """
-    run_current_versions(spark, source, sink, checkpoint, None, max_files_per_trigger)
+    _use_rocksdb(spark)
     t = TableSet(spark, lookups_root)
-    current = read_change_log(spark, sink, SALE_KEY)
-    rows = with_category(with_gross_sales(sales_rows(current), t["gross_price"]),
-                         t["dim_product"])
-    rows = rows.where(F.col("category").isNotNull() & F.col("fiscal_year").isNotNull())
-    return rows.groupBy("fiscal_year", "category").agg(
-        sum0("gross_sales"), F.count("*").alias("sales"))
+    versions = CommittedLog(f"{sink}/versions", partition_cols=("month",))
+    deltas = CommittedLog(f"{sink}/deltas")
+
+    def contributions(rows: DataFrame, sign: int) -> DataFrame:
+        priced = with_category(with_gross_sales(sales_rows(rows), t["gross_price"]),
+                               t["dim_product"])
+        priced = priced.where(F.col("category").isNotNull() & F.col("fiscal_year").isNotNull())
+        return priced.select("fiscal_year", "category",
+                             (F.col("gross_sales") * F.lit(float(sign))).alias("gross_sales"),
+                             F.lit(sign).cast("bigint").alias("sales"))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # the batch is written once and read back, so the stateful step runs once
+        rows = batch.select(*SALE_KEY, "sold_quantity", "ingested_at") \
+            .withColumn("month", F.trunc("date", "month"))
+        attempt = versions.write(rows, batch_id)
+        current = versions.read_attempt(spark, batch_id, attempt)
+        earlier = versions.read(spark, before=batch_id)
+        delta = contributions(current, 1)
+        if earlier is not None:
+            months = current.select("month").distinct()
+            replaced = newest_per_key(
+                earlier.join(months, "month", "left_semi")
+                .join(current.select(*SALE_KEY), SALE_KEY, "left_semi"), SALE_KEY)
+            delta = delta.unionByName(contributions(replaced, -1))
+        deltas.append(delta.groupBy("fiscal_year", "category").agg(
+            F.sum("gross_sales").alias("gross_sales"), F.sum("sales").alias("sales")), batch_id)
+        versions.commit(spark, batch_id, attempt)
+
+    updates = current_version_updates(read_sales_stream(spark, source, max_files_per_trigger))
+    _run_update_stream(updates, checkpoint, write_batch)
+    totals = deltas.read(spark).groupBy("fiscal_year", "category").agg(
+        F.coalesce(F.sum("gross_sales"), F.lit(0.0)).alias("gross_sales"),
+        F.sum("sales").alias("sales"))
+    return totals.where(F.col("sales") > 0).select(
+        F.col("fiscal_year").cast("smallint").alias("fiscal_year"), "category",
+        "gross_sales", "sales")
 
 
 def stream_category_revenue(spark: SparkSession, root: str, run_root: str | None = None) -> DataFrame:
     """Continuously maintained gross sales per fiscal year and product category."""
     run_root = run_root or new_run_dir(spark, "category-stream")
     return stream_category_revenue_job(spark, root, table_source(root, "fact_sales_monthly"),
-                                       f"{run_root}/versions", f"{run_root}/checkpoint")
+                                       f"{run_root}/totals", f"{run_root}/checkpoint")
 
 
 # -- on-time quantities ---------------------------------------------------------------

@@ -71,9 +71,17 @@ def test_on_time_totals_survive_a_restart(spark, sf0001, scratch):
     assert sum(r.on_time_rows for r in got.collect()) == int(on_time.sum())
 
 
-def test_category_stream_matches_batch(spark, sf0001, scratch):
-    source = _arrival_files(spark, sf0001, f"{scratch}/arrivals", parts=3)
-    got = S.stream_category_revenue_job(spark, sf0001, source, f"{scratch}/v", f"{scratch}/c")
+def test_category_stream_matches_batch_across_a_restart(spark, sf0001, scratch):
+    staged = _arrival_files(spark, sf0001, f"{scratch}/staged", parts=4)
+    files = sorted(p for p in os.listdir(staged) if p.endswith(".parquet"))
+    arrivals = f"{scratch}/arrivals"
+    os.makedirs(arrivals)
+    shutil.copy(f"{staged}/{files[0]}", arrivals)
+    S.stream_category_revenue_job(spark, sf0001, arrivals, f"{scratch}/v", f"{scratch}/c")
+    # the job stops; the remaining files arrive; a restart resumes from the checkpoint
+    for name in files[1:]:
+        shutil.copy(f"{staged}/{name}", arrivals)
+    got = S.stream_category_revenue_job(spark, sf0001, arrivals, f"{scratch}/v", f"{scratch}/c")
     t = TableSet(spark, sf0001)
     rows = with_category(with_gross_sales(sales_rows(current_versions(t["fact_sales_monthly"])),
                                           t["gross_price"]), t["dim_product"])
