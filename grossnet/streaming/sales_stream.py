@@ -105,8 +105,10 @@ class CommittedLog:
     def append(self, df: DataFrame, batch_id: int) -> None:
         self.commit(df.sparkSession, batch_id, self.write(df, batch_id))
 
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """Committed rows with their batch_id, optionally of batches before ``before``."""
+    def read(self, spark: SparkSession, before: int | None = None,
+             after: int | None = None) -> DataFrame | None:
+        """Committed rows with their batch_id, optionally only of batches before
+        ``before`` and after ``after``; None when nothing was ever committed."""
         try:
             commits = spark.read.schema(self.COMMIT_SCHEMA).json(f"{self.root}/commits")
         except Exception as err:
@@ -115,6 +117,8 @@ class CommittedLog:
             raise
         if before is not None:
             commits = commits.where(F.col("batch_id") < before)
+        if after is not None:
+            commits = commits.where(F.col("batch_id") > after)
         chosen = commits.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
         rows = spark.read.parquet(self.data)
         return rows.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
@@ -149,9 +153,34 @@ def _run_to_change_log(updates: DataFrame, sink: str, checkpoint: str, transform
     _run_update_stream(updates, checkpoint, write_batch)
 
 
+def _snapshots(sink: str) -> CommittedLog:
+    return CommittedLog(f"{sink.rstrip('/')}/snapshots")
+
+
 def read_change_log(spark: SparkSession, sink: str, key: list[str]) -> DataFrame:
-    """The current table: for every key, the rows of its newest change."""
-    return newest_per_key(CommittedLog(sink).read(spark), key)
+    """The current table: for every key, the rows of its newest change.
+
+    Reading starts from the newest compacted snapshot, if any, and applies only
+    the changes committed after it.
+    """
+    snapshot = _snapshots(sink).read(spark)
+    if snapshot is None:
+        return newest_per_key(CommittedLog(sink).read(spark), key)
+    last = snapshot.agg(F.max("batch_id")).first()[0]
+    base = snapshot.where(F.col("batch_id") == last)
+    later = CommittedLog(sink).read(spark, after=last)
+    return newest_per_key(base.unionByName(later), key)
+
+
+def compact_change_log(spark: SparkSession, sink: str, key: list[str]) -> None:
+    """Write the current table as a committed snapshot, so later reads skip the
+    changes it already contains.  Nothing is deleted; the snapshot is tagged
+    with the newest batch it covers."""
+    log = CommittedLog(sink).read(spark)
+    if log is None:
+        return
+    last = log.agg(F.max("batch_id")).first()[0]
+    _snapshots(sink).append(read_change_log(spark, sink, key), last)
 
 
 # -- current versions ---------------------------------------------------------------

@@ -122,3 +122,23 @@ def test_demand_model_beats_the_baseline(spark, sf001):
     holdout = current_versions(TableSet(spark, sf001)["fact_sales_monthly"]) \
         .where("date >= date'2021-01-01'").count()
     assert preds.count() == holdout
+
+
+def test_compacted_upsert_table_reads_the_same(spark, sf0001, scratch):
+    staged = _arrival_files(spark, sf0001, f"{scratch}/staged", parts=4)
+    files = sorted(p for p in os.listdir(staged) if p.endswith(".parquet"))
+    arrivals = f"{scratch}/arrivals"
+    os.makedirs(arrivals)
+    for name in files[:2]:
+        shutil.copy(f"{staged}/{name}", arrivals)
+    S.incremental_pnl_upsert_job(spark, sf0001, arrivals, f"{scratch}/pnl", f"{scratch}/ckpt")
+    S.compact_change_log(spark, f"{scratch}/pnl", S.SALE_KEY)
+    for name in files[2:]:
+        shutil.copy(f"{staged}/{name}", arrivals)
+    compacted = S.incremental_pnl_upsert_job(spark, sf0001, arrivals, f"{scratch}/pnl",
+                                             f"{scratch}/ckpt")
+    cols = ["date", "product_code", "customer_code", "sold_quantity", "ingested_at", "net_profit"]
+    whole = S.incremental_pnl_upsert_job(spark, sf0001, staged, f"{scratch}/pnl2", f"{scratch}/ckpt2",
+                                         max_files_per_trigger=4)
+    g, w = _rows(compacted, cols), _rows(whole, cols)
+    assert len(g) == len(w) and all(all(_close(a, b) for a, b in zip(x, y)) for x, y in zip(g, w))
