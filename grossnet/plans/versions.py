@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grossnet.functions.fiscal import month_close, whole_days_between
-from grossnet.operators.pnl import SALE_KEY
-from grossnet.plans.common import tables
+from grossnet.functions.fiscal import arrived_within, month_close, whole_days_between
+from grossnet.functions.numeric import percent_of
+from grossnet.operators.pnl import SALE_KEY, sales_rows, with_gross_sales
+from grossnet.plans.common import sum0, tables, with_category
 
 
 def winner_struct() -> Column:
@@ -48,3 +49,38 @@ def late_arrivals(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
     return (fact.where(micros_after > F.lit(days * 86_400_000_000))
             .select("date", "product_code", "customer_code", "sold_quantity",
                     "ingested_at", late.alias("days_late")))
+
+
+def late_arrival_impact(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Gross sales per fiscal year and category as first reported versus final.
+
+    "Reported" takes, for every sale key, its newest version among the rows that
+    arrived within ``days`` days after the month closed - what a report
+    published then could see; "final" takes the newest version overall.  Both
+    are priced with the gross price and grouped by the product's category.
+    late_versions counts the keys whose final version arrived after the cutoff.
+    """
+    t = tables(spark, root)
+    fact = t["fact_sales_monthly"]
+    reported = current_versions(fact.where(arrived_within("date", "ingested_at", days)))
+    final = current_versions(fact).withColumn(
+        "_late", ~arrived_within("date", "ingested_at", days))
+
+    def by_category(versions: DataFrame, prefix: str, extra=()) -> DataFrame:
+        rows = with_category(with_gross_sales(sales_rows(versions, list(extra)),
+                                              t["gross_price"]), t["dim_product"])
+        rows = rows.where(F.col("category").isNotNull() & F.col("fiscal_year").isNotNull())
+        aggs = [sum0("gross_sales", f"{prefix}_gross_sales")]
+        if "_late" in extra:
+            aggs.append(F.count_if(F.col("_late")).alias("late_versions"))
+        return rows.groupBy("fiscal_year", "category").agg(*aggs)
+
+    both = by_category(final, "final", ["_late"]).join(
+        by_category(reported, "reported"), ["fiscal_year", "category"], "full_outer")
+    reported_gross = F.coalesce(F.col("reported_gross_sales"), F.lit(0.0))
+    final_gross = F.coalesce(F.col("final_gross_sales"), F.lit(0.0))
+    return both.select(
+        "fiscal_year", "category", reported_gross.alias("reported_gross_sales"),
+        final_gross.alias("final_gross_sales"), (final_gross - reported_gross).alias("change"),
+        percent_of(final_gross - reported_gross, reported_gross).alias("change_pct"),
+        F.coalesce(F.col("late_versions"), F.lit(0)).cast("bigint").alias("late_versions"))

@@ -8,6 +8,7 @@ import os
 import shutil
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from grossnet.operators.pnl import pnl_rows, sales_rows, with_gross_sales
@@ -142,3 +143,40 @@ def test_compacted_upsert_table_reads_the_same(spark, sf0001, scratch):
                                          max_files_per_trigger=4)
     g, w = _rows(compacted, cols), _rows(whole, cols)
     assert len(g) == len(w) and all(all(_close(a, b) for a, b in zip(x, y)) for x, y in zip(g, w))
+
+
+def test_late_arrival_impact_against_brute_force(spark, sf0001):
+    from grossnet.plans.versions import late_arrival_impact
+    t = TableSet(spark, sf0001)
+    fact = t["fact_sales_monthly"].select("date", "product_code", "customer_code", "sold_quantity",
+                                          "ingested_at").toPandas()
+    price = t["gross_price"].toPandas()
+    product = t["dim_product"].select("product_code", "category").toPandas()
+    fact = fact.dropna(subset=["date", "product_code", "customer_code"]).copy()
+    fact["close"] = pd.to_datetime(fact["date"]) + pd.offsets.MonthBegin(1)
+    ingested = pd.to_datetime(fact["ingested_at"])
+    if ingested.dt.tz is not None:
+        ingested = ingested.dt.tz_convert("UTC").dt.tz_localize(None)
+    fact["on_time"] = (ingested - fact["close"]) <= pd.Timedelta(days=30)
+    fact["q"] = fact["sold_quantity"].fillna(-(2 ** 40))
+
+    def newest(df):
+        df = df.sort_values(["ingested_at", "q"])
+        return df.groupby(["date", "product_code", "customer_code"], as_index=False).tail(1)
+
+    def totals(versions):
+        v = versions.copy()
+        d = pd.to_datetime(v["date"])
+        v["fiscal_year"] = d.dt.year + (d.dt.month >= 9).astype(int)
+        v = v.merge(price.assign(gp=price["gross_price"].astype(float)),
+                    on=["product_code", "fiscal_year"], how="left")
+        v["gross"] = v["gp"] * v["sold_quantity"]
+        v = v.merge(product, on="product_code", how="left").dropna(subset=["category"])
+        return v.groupby(["fiscal_year", "category"])["gross"].sum(min_count=0)
+
+    final, reported = totals(newest(fact)), totals(newest(fact[fact["on_time"]]))
+    got = {(r.fiscal_year, r.category): r for r in late_arrival_impact(spark, sf0001).collect()}
+    assert set(got) == set(final.index) | set(reported.index)
+    for key, row in got.items():
+        assert row.final_gross_sales == pytest.approx(final.get(key, 0.0), rel=1e-9, abs=1e-6)
+        assert row.reported_gross_sales == pytest.approx(reported.get(key, 0.0), rel=1e-9, abs=1e-6)
