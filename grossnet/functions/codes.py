@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^-?[0-9]+$"
+# White space trimmed from codes: space, tab, line feed, carriage return,
+# vertical tab and form feed.
+WHITE_SPACE = " \t\n\r\x0b\x0c"
+DIGITS = "0123456789"
 
 
 def _c(col) -> Column:
@@ -20,10 +23,21 @@ def _c(col) -> Column:
 
 def trim_space(text) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_c(text), r"^\s+|\s+$", "")
+    return F.btrim(_c(text), F.lit(WHITE_SPACE))
+
+
+def is_integer_text(text: Column) -> Column:
+    """True when ``text`` is an optional minus sign followed by one or more digits.
+
+    Deleting the digits must leave nothing, or a lone minus sign at the front.
+    """
+    rest = F.translate(text, DIGITS, "")
+    signed = (rest == F.lit("-")) & text.startswith("-") & (F.length(text) > 1)
+    return (F.length(text) > 0) & ((rest == F.lit("")) | signed)
 
 
 def parse_int_code(text, to_type: str = "int") -> Column:
-    """Trimmed text read as an integer of ``to_type``; null when it is not one."""
+    """Trimmed text read as an integer of ``to_type``; null when it is not one
+    (not an optional minus sign and digits, or outside the type's range)."""
     trimmed = trim_space(text)
-    return F.when(trimmed.rlike(INTEGER_TEXT), trimmed.try_cast(to_type))
+    return F.when(is_integer_text(trimmed), trimmed.try_cast(to_type))

@@ -111,3 +111,12 @@ def test_spread_left_join_equals_the_plain_left_join(spark):
                  key=str)
     want = sorted(map(tuple, left.join(right, ["k"], "left").collect()), key=str)
     assert got == want and len(got) == 204
+
+
+def test_integer_text_rule(spark):
+    from grossnet.functions.codes import is_integer_text
+    # texts made up for the test
+    values = ["12", "-12", "-", "", "1-2", "+5", "5.0", "--3", "007", "a1", "1 2"]
+    df = spark.createDataFrame([(v,) for v in values], "t string")
+    got = [r[0] for r in df.select(is_integer_text(df.t)).collect()]
+    assert got == [True, True, False, False, False, False, False, False, True, False, False]
