@@ -28,14 +28,37 @@ DEFAULT_CONF = {
 }
 
 
+# Additional settings for a large cluster reading on the order of 100 TB.  The P&L
+# shuffles the narrow sales rows and the post-invoice deductions on the sale key,
+# tens of terabytes at that size: 200,000 initial shuffle partitions keep each
+# under about 200 MB before AQE coalesces small ones to the 128 MB advisory size,
+# so no reducer spills heavily.  Scan splits of 256 MB suit the column-pruned
+# reads, and a partition counts as skewed above 512 MB and 4x the median.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "200000",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "200000",
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "false",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "grossnet",
                   shuffle_partitions: int | None = None,
-                  extra_conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the package's default settings."""
+                  extra_conf: dict | None = None, profile: str = "default") -> SparkSession:
+    """Create (or reuse) a session with the package's settings.
+
+    ``profile="cluster"`` adds the large-cluster sizing in ``CLUSTER_CONF``; an
+    explicit ``shuffle_partitions`` or ``extra_conf`` entry still wins.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if profile == "cluster":
+        conf.update(CLUSTER_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
@@ -71,4 +94,5 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_work_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-__all__ = ["DEFAULT_CONF", "build_session", "shared_work_dir", "new_run_dir"]
+__all__ = ["DEFAULT_CONF", "CLUSTER_CONF", "build_session", "shared_work_dir",
+           "new_run_dir"]
