@@ -33,7 +33,9 @@ DEFAULT_CONF = {
 # tens of terabytes at that size: 200,000 initial shuffle partitions keep each
 # under about 200 MB before AQE coalesces small ones to the 128 MB advisory size,
 # so no reducer spills heavily.  Scan splits of 256 MB suit the column-pruned
-# reads, and a partition counts as skewed above 512 MB and 4x the median.
+# reads, and a partition counts as skewed above 512 MB and 4x the median.  The
+# checkpoints of materialized aggregates are removed by Spark once unreferenced
+# (they were written by the same application).
 CLUSTER_CONF = {
     "spark.sql.shuffle.partitions": "200000",
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "200000",
@@ -41,7 +43,7 @@ CLUSTER_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
