@@ -64,15 +64,28 @@ FACTS = ["fact_sales_monthly", "fact_forecast_monthly"]
 
 def approx_distinct_counts(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimates of distinct non-null values for every column of
-    the two monthly facts: one pass, fixed memory per column."""
+    the two monthly facts: one pass, a fixed-size sketch per column.
+
+    Values are stacked as (column_name, value as text) and sketched per column
+    name, so Spark builds one sketch layout instead of one per column; each map
+    task ships only its fixed-size partial sketches.  Text rendering keeps
+    distinct values distinct (dates, timestamps and decimals render uniquely).
+    """
     t = TableSet(spark, root)
     frames = []
     for name in FACTS:
         df = t[name]
-        wide = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(c) for c in df.columns])
-        frames.append(wide.unpivot([], df.columns, "column_name", "distinct_estimate")
-                      .select(F.lit(name).alias("table_name"), "column_name",
-                              F.col("distinct_estimate").cast("double")))
+        stacked = df.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+            for c in df.columns])).alias("_s")).select("_s.*")
+        sketched = stacked.groupBy("column_name").agg(
+            F.approx_count_distinct("value", rsd).alias("distinct_estimate"))
+        # every column gets a row, also when the table is empty
+        columns = spark.createDataFrame([(c,) for c in df.columns], "column_name string")
+        frames.append(columns.join(sketched, "column_name", "left").select(
+            F.lit(name).alias("table_name"), "column_name",
+            F.coalesce(F.col("distinct_estimate"), F.lit(0)).cast("double")
+            .alias("distinct_estimate")))
     return _union(frames)
 
 
