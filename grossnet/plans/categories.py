@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from grossnet.functions.numeric import (millions, percent_of, round_half_even,
                                         zero_if_invalid)
 from grossnet.operators.grid import fill_grid, year_grid
+from grossnet.operators.grouping import ordered_concat
 from grossnet.operators.ranking import dense_rank_desc, global_top_n, top_n_per_group
 from grossnet.operators.joins import spread_left_join
 from grossnet.operators.pnl import unit_cost_lookup
@@ -380,13 +381,8 @@ def top_products_per_category(spark: SparkSession, root: str, n: int = 3) -> Dat
 
 def category_product_list(spark: SparkSession, root: str) -> DataFrame:
     """Each category's distinct product names as one sorted comma-separated list."""
-    prod = tables(spark, root)["dim_product"]
-    pairs = (prod.select("category", "product")
-             .where(F.col("category").isNotNull() & F.col("product").isNotNull())
-             .distinct())
-    return pairs.groupBy("category").agg(
-        F.expr("listagg(product, ',') WITHIN GROUP (ORDER BY product)").alias("products"),
-        F.count("*").cast("int").alias("product_count"))
+    prod = tables(spark, root)["dim_product"].where(F.col("category").isNotNull())
+    return ordered_concat(prod, ["category"], "product", ",", "products", "product_count")
 
 
 def distinct_product_hierarchy(spark: SparkSession, root: str) -> DataFrame:

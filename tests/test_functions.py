@@ -120,3 +120,12 @@ def test_integer_text_rule(spark):
     df = spark.createDataFrame([(v,) for v in values], "t string")
     got = [r[0] for r in df.select(is_integer_text(df.t)).collect()]
     assert got == [True, True, False, False, False, False, False, False, True, False, False]
+
+
+def test_ordered_concat_sorts_by_code_point_and_skips_nulls(spark):
+    from grossnet.operators.grouping import ordered_concat
+    # rows made up for the test
+    df = spark.createDataFrame([("a", "x", "b"), ("a", "x", "B"), ("a", "x", "b"), ("a", None, "c"),
+                                ("a", "y", None), ("z", "x", "é")], "k1 string, k2 string, v string")
+    got = sorted(map(tuple, ordered_concat(df, ["k1", "k2"], "v").collect()))
+    assert got == [("a", "x", "B,b", 2), ("z", "x", "é", 1)]
