@@ -82,9 +82,12 @@ LOG = logging.getLogger(__name__)
 
 # -- demand model -------------------------------------------------------------------
 
-# Candidate weights of the blend: forecast weight and trailing-year mean weight.
-FORECAST_WEIGHTS = [round(0.1 * i, 1) for i in range(0, 13)]
-HISTORY_WEIGHTS = [round(0.1 * i, 1) for i in range(0, 11)]
+# Candidate weights of the blend, searched coarse to fine: forecast weight 0 to 1.2
+# and trailing-year mean weight 0 to 1 in steps of 0.2, then steps of 0.05 within
+# 0.1 of the best pair.
+COARSE_FORECAST_WEIGHTS = [round(0.2 * i, 2) for i in range(0, 7)]
+COARSE_HISTORY_WEIGHTS = [round(0.2 * i, 2) for i in range(0, 6)]
+FINE_OFFSETS = [-0.1, -0.05, 0.0, 0.05, 0.1]
 
 
 def _features(actual: DataFrame, forecast: DataFrame, start: dt.date) -> DataFrame:
@@ -112,20 +115,26 @@ def _prediction(a, b):
     return F.greatest(F.lit(0.0), F.lit(a) * F.col("f") + F.lit(b) * F.col("m"))
 
 
-def fit_blend(train: DataFrame) -> tuple[float, float]:
-    """Choose the blend weights with the lowest absolute error on ``train``.
-
-    Every candidate's error is one aggregate column, so the whole search is a
-    single pass over the training rows.
-    """
-    labelled = train.where(F.col("y").isNotNull())
-    combos = [(a, b) for a in FORECAST_WEIGHTS for b in HISTORY_WEIGHTS]
+def _best_blend(labelled: DataFrame, combos: list[tuple[float, float]]) -> tuple[float, float]:
+    """The candidate with the lowest absolute error: one aggregate column per
+    candidate, so a whole search step is a single pass over the rows."""
     errors = labelled.agg(*[F.sum(F.abs(_prediction(a, b) - F.col("y"))).alias(f"e{i}")
                             for i, (a, b) in enumerate(combos)]).first()
     best = min(range(len(combos)), key=lambda i: (errors[f"e{i}"] or 0.0, i))
     return combos[best]
 
 
+def fit_blend(train: DataFrame) -> tuple[float, float]:
+    """Choose the blend weights with the lowest absolute error on ``train``,
+    first on a coarse grid, then on a finer one around its best pair."""
+    labelled = materialize(train.where(F.col("y").isNotNull()).select("y", "f", "m"))
+    a0, b0 = _best_blend(labelled, [(a, b) for a in COARSE_FORECAST_WEIGHTS
+                                    for b in COARSE_HISTORY_WEIGHTS])
+    fine = [(round(a0 + da, 2), round(b0 + db, 2)) for da in FINE_OFFSETS for db in FINE_OFFSETS
+            if a0 + da >= 0 and b0 + db >= 0]
+    return _best_blend(labelled, fine)
+
+
 def _inputs(t: TableSet, holdout_start: dt.date):
     actual = current_versions(t["fact_sales_monthly"]).select(
         *SALE_KEY, F.col("sold_quantity").cast("double").alias("y"))
