@@ -16,7 +16,7 @@ from grossnet.operators.cleaning import kept_rows, tag_failures
 from grossnet.operators.pnl import sales_pnl as pnl_operator
 from grossnet.session import new_run_dir, shared_work_dir
 from grossnet.sources import catalog
-from grossnet.sources.publish import new_version, publish, read_published
+from grossnet.sources.publish import new_version, publish, read_published, read_version
 from grossnet.sources.schemas import DESCRIPTIVE_COLUMNS, RATE_TABLES, RAW_SCHEMAS, TABLE_NAMES
 from grossnet.sources.tables import TableSet
 
@@ -162,6 +162,8 @@ class Refresh:
                  cutoff: int = 2020):
         self.spark, self.source, self.run, self.cutoff = spark, source_root, run_root, cutoff
         self.src = TableSet(spark, source_root)
+        # versions published by this run, so later stages need not look them up
+        self._published: dict[str, str] = {}
 
     def _progress_path(self) -> str:
         return f"{self.run}/progress"
@@ -184,13 +186,22 @@ class Refresh:
         return f"{self.run}/stages/{stage}/{name}"
 
     def read(self, stage: str, name: str) -> DataFrame:
-        return read_published(self.spark, self.out(stage, name))
+        return self._read_path(self.out(stage, name))
+
+    def _read_path(self, path: str) -> DataFrame:
+        """A table written by this run (by its known version) or by an earlier,
+        stopped run (by its newest committed version)."""
+        version = self._published.get(path)
+        if version is not None:
+            return read_version(self.spark, path, version)
+        return read_published(self.spark, path)
 
     def publish_all(self, outputs: dict[str, DataFrame]) -> None:
         """Publish a stage's independent tables as concurrent Spark jobs."""
         with ThreadPoolExecutor(max_workers=min(8, len(outputs))) as pool:
-            for future in [pool.submit(publish, df, path) for path, df in outputs.items()]:
-                future.result()
+            futures = {path: pool.submit(publish, df, path) for path, df in outputs.items()}
+            for path, future in futures.items():
+                self._published[path] = future.result()
 
     # stages ----------------------------------------------------------------
     def stage_copy(self) -> None:
@@ -253,8 +264,7 @@ class Refresh:
             if stage not in done:
                 getattr(self, f"stage_{stage}")()
                 self._mark(stage)
-        tables = {n: read_published(self.spark, f"{self.run}/published/{n}")
-                  for n in PUBLISHED}
+        tables = {n: self._read_path(f"{self.run}/published/{n}") for n in PUBLISHED}
         return catalog.table_row_counts(tables)
 
 

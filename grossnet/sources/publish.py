@@ -59,6 +59,11 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return row["v"] if row else None
 
 
+def read_version(spark: SparkSession, root: str, version: str) -> DataFrame:
+    """One committed version of the table at ``root``, known by its id."""
+    return spark.read.parquet(_data_path(root, version))
+
+
 def read_published(spark: SparkSession, root: str) -> DataFrame:
     """The newest committed version of the table at ``root``."""
     version = current_version(spark, root)
