@@ -149,6 +149,10 @@ PUBLISHED = ["dim_customer", "dim_market", "dim_product", "gross_price",
              "post_invoice_deductions_18_20", "post_invoice_deductions_21_22"]
 
 
+FACTS_BY_YEAR = ["fact_sales_monthly", "fact_forecast_monthly", "post_invoice_deductions_18_20",
+                 "post_invoice_deductions_21_22"]
+
+
 class Refresh:
     """Stage runner with progress kept next to the outputs.
 
@@ -196,10 +200,14 @@ class Refresh:
             return read_version(self.spark, path, version)
         return read_published(self.spark, path)
 
-    def publish_all(self, outputs: dict[str, DataFrame]) -> None:
-        """Publish a stage's independent tables as concurrent Spark jobs."""
+    def publish_all(self, outputs: dict[str, DataFrame],
+                    partitions: dict[str, list[str]] | None = None) -> None:
+        """Publish a stage's independent tables as concurrent Spark jobs,
+        optionally laid out in folders per value of some columns."""
+        partitions = partitions or {}
         with ThreadPoolExecutor(max_workers=min(8, len(outputs))) as pool:
-            futures = {path: pool.submit(publish, df, path) for path, df in outputs.items()}
+            futures = {path: pool.submit(publish, df, path, None, partitions.get(path))
+                       for path, df in outputs.items()}
             for path, future in futures.items():
                 self._published[path] = future.result()
 
@@ -256,7 +264,9 @@ class Refresh:
             else:
                 df = self.kept(name)
             outputs[f"{self.run}/published/{name}"] = df
-        self.publish_all(outputs)
+        # the facts are read by fiscal year; folders per year let readers skip the rest
+        by_year = {f"{self.run}/published/{n}": ["fiscal_year"] for n in FACTS_BY_YEAR}
+        self.publish_all(outputs, by_year)
 
     def run_all(self) -> DataFrame:
         done = self.done_stages()

@@ -36,11 +36,19 @@ def _commits_path(root: str) -> str:
     return f"{root.rstrip('/')}/commits"
 
 
-def publish(df: DataFrame, root: str, version: str | None = None) -> str:
-    """Write ``df`` as a new version of the table at ``root``; return the version."""
+def publish(df: DataFrame, root: str, version: str | None = None,
+            partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a new version of the table at ``root``; return the version.
+
+    ``partition_by`` lays the files out in folders per value (for example per
+    fiscal year), so readers that filter on those columns skip the other folders.
+    """
     spark = df.sparkSession
     version = version or new_version()
-    df.write.mode("errorifexists").parquet(_data_path(root, version))
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(_data_path(root, version))
     record = spark.range(1).select(F.lit(version).alias("version"),
                                    F.current_timestamp().alias("committed_at"))
     record.coalesce(1).write.mode("append").json(_commits_path(root))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -122,3 +124,19 @@ def test_narrowed_facts_keep_every_row(spark, odd, scratch):
                                 "ingested_at", "fiscal_year"]
     sept = narrowed.where(F.col("date") == "2020-09-01").select("fiscal_year").distinct().collect()
     assert [r[0] for r in sept] == [2021]
+
+
+def test_published_facts_are_laid_out_by_fiscal_year(spark, sf0001, scratch):
+    import os
+    refresh.end_to_end_refresh(spark, sf0001, run_root=scratch).collect()
+    fact = read_published(spark, f"{scratch}/published/fact_sales_monthly")
+    version_dirs = os.listdir(f"{scratch}/published/fact_sales_monthly/data")
+    assert len(version_dirs) == 1
+    layout = os.listdir(f"{scratch}/published/fact_sales_monthly/data/{version_dirs[0]}")
+    assert any(d.startswith("fiscal_year=") for d in layout)
+    one_year = fact.where("fiscal_year = 2020")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        one_year.explain()
+    assert "PartitionFilters: [isnotnull(fiscal_year" in out.getvalue()
+    assert one_year.count() > 0
