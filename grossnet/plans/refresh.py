@@ -9,6 +9,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from grossnet.functions.codes import parse_int_code
 from grossnet.functions.fiscal import fiscal_year
@@ -166,8 +167,9 @@ class Refresh:
                  cutoff: int = 2020):
         self.spark, self.source, self.run, self.cutoff = spark, source_root, run_root, cutoff
         self.src = TableSet(spark, source_root)
-        # versions published by this run, so later stages need not look them up
-        self._published: dict[str, str] = {}
+        # versions (and schemas) published by this run, so later stages need
+        # not look them up
+        self._published: dict[str, tuple[str, T.StructType]] = {}
 
     def _progress_path(self) -> str:
         return f"{self.run}/progress"
@@ -195,9 +197,9 @@ class Refresh:
     def _read_path(self, path: str) -> DataFrame:
         """A table written by this run (by its known version) or by an earlier,
         stopped run (by its newest committed version)."""
-        version = self._published.get(path)
-        if version is not None:
-            return read_version(self.spark, path, version)
+        known = self._published.get(path)
+        if known is not None:
+            return read_version(self.spark, path, *known)
         return read_published(self.spark, path)
 
     def publish_all(self, outputs: dict[str, DataFrame],
@@ -209,7 +211,7 @@ class Refresh:
             futures = {path: pool.submit(publish, df, path, None, partitions.get(path))
                        for path, df in outputs.items()}
             for path, future in futures.items():
-                self._published[path] = future.result()
+                self._published[path] = (future.result(), outputs[path].schema)
 
     # stages ----------------------------------------------------------------
     def stage_copy(self) -> None:

@@ -14,13 +14,15 @@ so the same code works on any file system the cluster mounts.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-COMMIT_SCHEMA = "version string, committed_at timestamp"
+COMMIT_SCHEMA = "version string, committed_at timestamp, schema string"
 
 
 def new_version() -> str:
@@ -49,35 +51,48 @@ def publish(df: DataFrame, root: str, version: str | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(_data_path(root, version))
+    # the schema is kept with the commit so that columns laid out as folders
+    # read back with their written types
     record = spark.range(1).select(F.lit(version).alias("version"),
-                                   F.current_timestamp().alias("committed_at"))
+                                   F.current_timestamp().alias("committed_at"),
+                                   F.lit(df.schema.json()).alias("schema"))
     record.coalesce(1).write.mode("append").json(_commits_path(root))
     return version
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """Newest committed version of the table at ``root`` (None if never published)."""
+def _newest_commit(spark: SparkSession, root: str):
     try:
         commits = spark.read.schema(COMMIT_SCHEMA).json(_commits_path(root))
-        row = commits.agg(F.max("version").alias("v")).first()
+        return commits.orderBy(F.col("version").desc()).select("version", "schema").first()
     except Exception as err:  # no commits folder yet
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
         raise
-    return row["v"] if row else None
 
 
-def read_version(spark: SparkSession, root: str, version: str) -> DataFrame:
-    """One committed version of the table at ``root``, known by its id."""
-    return spark.read.parquet(_data_path(root, version))
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """Newest committed version of the table at ``root`` (None if never published)."""
+    row = _newest_commit(spark, root)
+    return row["version"] if row else None
+
+
+def read_version(spark: SparkSession, root: str, version: str,
+                 schema: T.StructType | str | None = None) -> DataFrame:
+    """One committed version of the table at ``root``, known by its id, read
+    with its written schema when given."""
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(T.StructType.fromJson(json.loads(schema))
+                               if isinstance(schema, str) else schema)
+    return reader.parquet(_data_path(root, version))
 
 
 def read_published(spark: SparkSession, root: str) -> DataFrame:
     """The newest committed version of the table at ``root``."""
-    version = current_version(spark, root)
-    if version is None:
+    row = _newest_commit(spark, root)
+    if row is None:
         raise FileNotFoundError(f"no committed version of the table at {root}")
-    return spark.read.parquet(_data_path(root, version))
+    return read_version(spark, root, row["version"], row["schema"])
 
 
 def write_table_atomically(df: DataFrame, root: str) -> DataFrame:

@@ -140,3 +140,5 @@ def test_published_facts_are_laid_out_by_fiscal_year(spark, sf0001, scratch):
         one_year.explain()
     assert "PartitionFilters: [isnotnull(fiscal_year" in out.getvalue()
     assert one_year.count() > 0
+    # the folder-per-year column reads back with its written type
+    assert dict(fact.dtypes)["fiscal_year"] == "smallint"
