@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from grossnet.functions.codes import parse_int_code
 from grossnet.operators import pnl as P
-from grossnet.operators.joins import spread_left_join
+from grossnet.operators.joins import add_salt, salted_left_join
 from grossnet.plans.common import pnl_of, sum0, tables
 from grossnet.sources.tables import TableSet
 
@@ -67,12 +67,13 @@ def _with_match_counts(t: TableSet) -> DataFrame:
     Lookup rows are first counted per key, so each join adds one column per
     sales row and never multiplies the sales rows.
     """
-    rows = P.sales_rows(t["fact_sales_monthly"])
+    # one salt per sales row, shared by the six joins (as in the P&L)
+    rows = add_salt(P.sales_rows(t["fact_sales_monthly"]), P.SALE_KEY)
     for name, (lookup, keys) in _lookup_keys(t).items():
         counts = (lookup.where(reduce(lambda a, b: a & b,
                                       [F.col(k).isNotNull() for k in keys]))
                   .groupBy(*keys).agg(F.count("*").alias(f"m_{name}")))
-        rows = spread_left_join(rows, counts, keys, P.SALE_KEY)
+        rows = salted_left_join(rows, counts, keys)
     return rows.select("fiscal_year", *[F.coalesce(F.col(f"m_{n}"), F.lit(0)).alias(f"m_{n}")
                                         for n in LOOKUPS])
 
