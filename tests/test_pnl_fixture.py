@@ -129,3 +129,28 @@ def test_orphan_deductions_and_waterfall(spark, root):
     assert walk[2021].gross_sales == pytest.approx(1280.0)
     assert walk[2021].pre_invoice_deduction == pytest.approx(340.0)
     assert walk[2021].net_profit == pytest.approx(120.0)
+
+
+def test_repeated_price_key_doubles_rows_and_is_reported(spark, tmp_path_factory):
+    from grossnet.plans import profiling
+    path = str(tmp_path_factory.mktemp("repeated-price"))
+    # a price list made up for the test, with one product-year listed twice
+    write_tables(spark, path, {
+        "dim_product": [dict(product_code="P1", category="Laptop", division="D", segment="S",
+                             product="p1")],
+        "gross_price": [dict(product_code="P1", fiscal_year=2021, gross_price=R("10")),
+                        dict(product_code="P1", fiscal_year=2021, gross_price=R("11"))],
+        "fact_sales_monthly": [dict(date=D(2020, 10, 1), product_code="P1", customer_code=1,
+                                    sold_quantity=2),
+                               dict(date=D(2020, 11, 1), product_code="P2", customer_code=1,
+                                    sold_quantity=1)],
+    })
+    rows = pnl_jobs.sales_pnl(spark, path).collect()
+    assert sorted(r.gross_sales for r in rows if r.product_code == "P1") == [20.0, 22.0]
+    assert len(rows) == 3
+    multiplied = {r.lookup: (r.multiplied_rows, r.extra_rows)
+                  for r in pnl_jobs.multiplied_sales_rows(spark, path).collect()}
+    assert multiplied["price"] == (1, 1)
+    repeated = [(r.table_name, r.key_value, r.rows)
+                for r in profiling.duplicate_keys(spark, path).collect()]
+    assert repeated == [("gross_price", "P1|2021", 2)]
