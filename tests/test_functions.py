@@ -129,3 +129,22 @@ def test_ordered_concat_sorts_by_code_point_and_skips_nulls(spark):
                                 ("a", "y", None), ("z", "x", "é")], "k1 string, k2 string, v string")
     got = sorted(map(tuple, ordered_concat(df, ["k1", "k2"], "v").collect()))
     assert got == [("a", "x", "B,b", 2), ("z", "x", "é", 1)]
+
+
+def test_results_do_not_depend_on_partition_count(spark, sf0001):
+    from grossnet.plans import categories
+    from tests.oracle import _close
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ["1", "13"]:
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            pnl = sorted(map(tuple, categories.category_pnl(spark, sf0001).collect()))
+            top = sorted(map(tuple, categories.top_categories_by_revenue(spark, sf0001).collect()))
+            results.append((pnl, top))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    (pnl_a, top_a), (pnl_b, top_b) = results
+    assert top_a == top_b
+    assert len(pnl_a) == len(pnl_b)
+    assert all(all(_close(x, y) for x, y in zip(ra, rb)) for ra, rb in zip(pnl_a, pnl_b))
