@@ -148,3 +148,17 @@ def test_results_do_not_depend_on_partition_count(spark, sf0001):
     assert top_a == top_b
     assert len(pnl_a) == len(pnl_b)
     assert all(all(_close(x, y) for x, y in zip(ra, rb)) for ra, rb in zip(pnl_a, pnl_b))
+
+
+def test_shares_total_100_and_halves_cover_dated_rows(spark, data_dir):
+    from grossnet.plans import categories, profiling
+    from grossnet.sources.tables import read_table
+    for folder in ["sf0.01", "odd"]:
+        root = f"{data_dir}/{folder}"
+        totals = {}
+        for r in categories.profit_share(spark, root).collect():
+            totals[r.fiscal_year] = totals.get(r.fiscal_year, 0.0) + (r.net_profit_percentage or 0.0)
+        assert all(abs(v - 100.0) < 1e-6 for v in totals.values())
+        halves = {r.half: r.rows for r in profiling.split_counts(spark, root).collect()}
+        dated = read_table(spark, root, "post_invoice_deductions").where("date is not null").count()
+        assert halves["18_20"] + halves["21_22"] == dated
