@@ -36,11 +36,13 @@ MAX_NOTICES = 1000
 BANDS, WINDOW, STEP, SEGMENT = 12, 8, 4, 5
 
 
-def shingles(text):
-    """Hashes of the word pairs of a text column, in order."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
-    return F.zip_with(words, F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0))),
-                      lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
+def with_shingles(df: DataFrame, text_col: str) -> DataFrame:
+    """Add ``h``: hashes of the word pairs of a text, in order."""
+    split = df.withColumn("w", F.split(F.lower(F.coalesce(F.col(text_col), F.lit(""))), r"[^\p{L}\p{N}]+")) \
+        .withColumn("w", F.filter("w", lambda word: word != ""))
+    pairs = F.greatest(F.size("w") - 1, F.lit(0))
+    return split.withColumn("h", F.zip_with(F.slice("w", F.lit(1), pairs), F.slice("w", F.lit(2), pairs),
+                                            lambda a, b: F.xxhash64(a, b))).drop("w")
 
 
 def band(hashes, number):
@@ -55,17 +57,21 @@ def scan_licenses(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         raise ValueError(f"scan at most {MAX_NOTICES} notices at a time")
     spark = df.sparkSession
     numbers = F.array(*[F.lit(i) for i in range(BANDS)])
-    known = spark.createDataFrame(list(notices), "license string, notice string") \
-        .select("license", F.filter(shingles(F.col("notice")), lambda h: h.isNotNull()).alias("s"))
+    known = with_shingles(spark.createDataFrame(list(notices), "license string, notice string"), "notice") \
+        .select("license", F.col("h").alias("s"))
     cut = F.transform(F.sequence(F.lit(1), F.greatest(F.size("s") - SEGMENT + 1, F.lit(1))),
                       lambda i: F.slice("s", i, SEGMENT))
     known = known.withColumn("bands", F.flatten(F.transform(cut, lambda part: F.transform(
         numbers, lambda n: band(part, n))))).collect()
     listed = sorted({b for row in known for b in row["bands"]})
+    pairs = sorted({h for row in known for h in row["s"]})
 
-    texts = df.select(F.col(id_col).alias("id"), shingles(F.coalesce(F.col(text_col), F.lit(""))).alias("h"))
+    texts = with_shingles(df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "text")
     starts = F.sequence(F.lit(1), F.greatest(F.size("h"), F.lit(1)), F.lit(STEP))
-    hits = F.filter(starts, lambda at: F.exists(numbers, lambda n: band(F.slice("h", at, WINDOW), n).isin(listed)))
+    # sets without a common shingle cannot share a minimum: their bands need no look
+    hits = F.filter(starts, lambda at: F.exists(F.slice("h", at, WINDOW), lambda h: h.isin(pairs)) & F.exists(
+        numbers, lambda n: band(F.slice("h", at, WINDOW), n).isin(listed)))
+    hits = F.when(F.exists("h", lambda h: h.isin(pairs)), hits).otherwise(F.array().cast("array<int>"))
     hit = texts.select("id", "h", hits.alias("hits"))
 
     def contained(row):
