@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -69,24 +68,19 @@ def build_session(master: str | None = None, app_name: str = "grossnet",
 
 
 def shared_work_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for intermediate tables and checkpoints.
 
-    On a cluster this setting must name storage every executor can reach; jobs
-    write intermediate tables and checkpoints below it.  Only a local-mode
-    session without the setting gets a fresh temporary folder of its own.
+    It is the one named by ``spark.checkpoint.dir``, which on a cluster must name
+    storage every executor can reach; else the context's checkpoint folder, if one was
+    set; else a folder in the session's warehouse, which executors share as well.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-    path = tempfile.mkdtemp(prefix="grossnet-work-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or \
+        context.getConf().get("spark.checkpoint.dir", None)
+    if not configured and context.getCheckpointDir():
+        return context.getCheckpointDir().rstrip("/")
+    path = (configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/_work").rstrip("/")
+    context.setCheckpointDir(path)
     return path
 
 

@@ -20,7 +20,7 @@ def discover_tables(spark: SparkSession, root: str) -> DataFrame:
              .load(root).select("path"))
     rel = F.regexp_extract("path", r"^.*?" + _escape(root.split("://")[-1]) +
                            r"/([^/]+)", 1)
-    name = F.regexp_replace(rel, r"\.parquet$", "")
+    name = F.regexp_extract(rel, r"^(.+)\.parquet$", 1)      # other files are no tables
     return files.select(name.alias("table_name")).where(F.col("table_name") != "").distinct()
 
 

@@ -36,22 +36,16 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 def read_sales_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the sales rows arriving as Parquet files.
-
-    ``source`` is a folder of files, or ``folder::name`` to take only the files
-    called ``name`` in that folder (as for a table stored as one file).
-    """
-    reader = (spark.readStream.schema(RAW_SCHEMAS["fact_sales_monthly"])
-              .option("maxFilesPerTrigger", max_files_per_trigger))
-    folder, _, name = source.partition("::")
-    if name:
-        reader = reader.option("pathGlobFilter", name)
-    return reader.parquet(folder)
+    """Stream the sales rows arriving as Parquet files in the folder (or matching
+    the path pattern) ``source``."""
+    return (spark.readStream.schema(RAW_SCHEMAS["fact_sales_monthly"])
+            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
 
 
 def table_source(root: str, name: str) -> str:
-    """Stream source for the table ``name`` stored under ``root``."""
-    return f"{root.rstrip('/')}::{name}.parquet"
+    """Stream source for the table ``name`` under ``root``.  A stream reads folders
+    or patterns; as a pattern, the path covers a single file and a folder of files."""
+    return f"{root.rstrip('/')}/{name}.parque[t]"
 
 
 def _use_rocksdb(spark: SparkSession) -> None:

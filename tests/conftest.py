@@ -43,7 +43,7 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and \
             not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="grossnet-test-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="grossnet-test-"))
     yield session
 
 
