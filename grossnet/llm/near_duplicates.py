@@ -1,17 +1,18 @@
 """Near-duplicate documents from SetSketch registers.
 
 A document's set holds its distinct word shingles (fewer words than a shingle: the
-whole sequence).  Each of 72 registers keeps the smallest of the set's exponentially
+whole sequence).  Each of 96 registers keeps the smallest of the set's exponentially
 distributed hashes, truncated to an integer on a logarithmic scale, so registers of
 a union are the maxima of the parts' registers and equal registers signal overlap.
-Bands of three registers give candidates; the share of equal registers estimates the
+Bands of five registers give candidates; the share of equal registers estimates the
 likelihood of a link, and only likely pairs are checked on their full sets.
 
 Documents with equal sets form one class, represented by its smallest id.  Within a
-band bucket every class is first compared with the bucket's smallest id.  After the
-resulting components are known, only classes outside their bucket's main component
-are compared with the others there, so a large family of copies never produces all
-of its pairs.
+band bucket every class is first compared with the bucket's smallest id.  Classes
+still outside their bucket's main component are then compared with those others that
+can reach the threshold: either both share a shingle that few sets hold, or their
+frequent shingles alone suffice.  Every link fits one of the two, so a large family of
+loose copies loses none and yet never produces all of its pairs.
 
 Null and empty texts have no shingles and are linked with nothing.  Rows without an
 id are left out of the links; repeated ids count as one document per row.
@@ -27,9 +28,11 @@ from pyspark.sql import functions as F
 from grossnet.llm.common import WordHashes, read_corpus_table, stored, value_function
 from grossnet.llm.components import connected_components
 
-REGISTERS, ROWS = 72, 3
+REGISTERS, ROWS, BANDS = 96, 5, 48
 BASE = 1.001
+RARE = 8            # sets that may hold a rare shingle; any value gives the same links
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, REGISTERS, dtype=np.uint64) | np.uint64(1)
+_BANDS = [np.random.default_rng(i).permutation(REGISTERS)[:ROWS].tolist() for i in range(BANDS)]
 
 
 def shingle_hashes(text: str | None, words: int, hashes: WordHashes) -> np.ndarray:
@@ -73,22 +76,55 @@ def with_sketches(df: DataFrame, text_col: str, words: int) -> DataFrame:
     return df.withColumn("_s", udf(F.col(text_col))).select("id", "_s.*")
 
 
-def verified(pairs: DataFrame, texts: DataFrame, text_col: str, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets have a similarity of ``percent`` or more."""
+def with_sets(texts: DataFrame, ids: DataFrame, text_col: str, words: int) -> DataFrame:
+    """(columns of ``ids``, s) with the shingle set of each text whose id is in ``ids``."""
     def make():
         hashes = WordHashes()
         return lambda text: (shingle_hashes(text, words, hashes).view(np.int64),)
 
+    return texts.join(ids, "id").withColumn("_s", value_function(make, "s array<bigint>")(F.col(text_col))) \
+        .select(*ids.columns, "_s.s")
+
+
+def verified(pairs: DataFrame, texts: DataFrame, text_col: str, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets have a similarity of ``percent`` or more."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    chosen = texts.join(ids, "id", "left_semi")
-    sets = stored(chosen.withColumn("_s", value_function(make, "s array<bigint>")(F.col(text_col)))
-                  .select("id", "_s.s"), "shingles")
+    sets = stored(with_sets(texts, ids, text_col, words), "shingles")
     joined = pairs.join(sets.select(F.col("id").alias("b"), F.col("s").alias("t")), "b").join(
         sets.select(F.col("id").alias("a"), "s"), "a")
     common = F.size(F.array_intersect("s", "t"))
     return joined.where(100 * common >= percent * (F.size("s") + F.size("t") - common)).select("a", "b")
 
 
+def open_pairs(placed: DataFrame, texts: DataFrame, text_col: str, words: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that can still be linked, from rows (band,
+    id, component, main) of buckets with their main component."""
+    unsettled = placed.where("component <> main").select("band").distinct()
+    placed = stored(placed.join(unsettled, "band"), "unsettled")
+    sets = stored(with_sets(texts, placed.select("id", "component").distinct(), text_col, words), "shingles")
+    shingles = sets.select("id", "component", F.explode("s").alias("s"))
+    holders = shingles.groupBy("s").agg(F.count("*").alias("n"), F.min("component").alias("low"),
+                                        F.max("component").alias("high")).where(F.col("n") <= RARE)
+    rare = stored(shingles.join(holders, "s").select("s", "id", "component", (F.col("low") < F.col("high")).alias("mixed")),
+                  "rare-shingles")
+
+    one = rare.where("mixed").select("s", F.col("id").alias("a"), F.col("component").alias("ca"))
+    sharing = one.join(one.toDF("s", "b", "cb"), "s").where("a < b and ca <> cb").select("a", "b").distinct()
+
+    def reaches(common, total):
+        return 100 * common >= percent * (total - common)
+
+    sizes = sets.select("id", F.size("s").alias("n")).join(rare.groupBy("id").agg(F.count("*").alias("r")), "id", "left") \
+        .select("id", "n", (F.col("n") - F.coalesce("r", F.lit(0))).alias("f")).where(reaches(F.col("f"), F.col("n") + F.col("f")))
+    able = stored(placed.join(sizes, "id"), "able")
+    outside = able.where("component <> main").select("band", F.col("id").alias("x"), F.col("component").alias("cx"),
+                                                     F.col("n").alias("nx"), F.col("f").alias("fx"))
+    frequent = outside.join(able, "band").where(
+        (F.col("cx") != F.col("component")) & reaches(F.least("f", "fx"), F.col("n") + F.col("nx"))) \
+        .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b"))
+    return sharing.union(frequent).distinct()
+
+
 def near_duplicate_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           words: int = 5, percent: int = 80) -> DataFrame:
     """One row (id, n_shingles, component_id, kept) per row of ``df``."""
@@ -98,8 +134,7 @@ def near_duplicate_groups(df: DataFrame, id_col: str = "doc_id", text_col: str =
     classes = stored(usable.groupBy("digest").agg(F.min("id").alias("rep"), F.first("registers").alias("registers")),
                      "classes")
     reps = classes.select(F.col("rep").alias("id"), "registers").dropDuplicates(["id"])
-    bands = F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // ROWS - 1)),
-                        lambda b: F.xxhash64(b, F.slice("registers", b * ROWS + 1, ROWS)))
+    bands = F.array(*[F.xxhash64(F.lit(i), *[F.col("registers")[r] for r in band]) for i, band in enumerate(_BANDS)])
     buckets = reps.select("id", F.explode(bands).alias("band"))
     shared = buckets.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
     members = stored(buckets.join(shared.drop("n"), "band"), "buckets")
@@ -108,7 +143,7 @@ def near_duplicate_groups(df: DataFrame, id_col: str = "doc_id", text_col: str =
         sketched = pairs.join(reps.select(F.col("id").alias("b"), F.col("registers").alias("rb")), "b").join(
             reps.select(F.col("id").alias("a"), F.col("registers").alias("ra")), "a")
         equal = F.size(F.filter(F.zip_with("ra", "rb", lambda x, y: x == y), lambda same: same))
-        return stored(sketched.where(equal >= REGISTERS * (percent / 100 - 0.3)).select("a", "b"), "pairs")
+        return stored(sketched.where(equal >= REGISTERS * (percent / 100 - 0.2)).select("a", "b"), "pairs")
 
     stars = likely(members.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct())
     links = stored(verified(stars, texts, "text", words, percent), "links")
@@ -116,10 +151,7 @@ def near_duplicate_groups(df: DataFrame, id_col: str = "doc_id", text_col: str =
 
     placed = members.join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
     main = placed.where("id = first").select("band", F.col("component").alias("main"))
-    placed = stored(placed.join(main, "band"), "buckets")
-    outside = placed.where("component <> main").select("band", F.col("id").alias("x"), F.col("component").alias("cx"))
-    rest = outside.join(placed, "band").where("cx <> component and (component = main or x < id)") \
-        .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
+    rest = open_pairs(placed.select("band", "id", "component").join(main, "band"), texts, "text", words, percent)
     rest = likely(rest.join(stars, ["a", "b"], "left_anti"))
     parts = connected_components(links.union(verified(rest, texts, "text", words, percent)))
 
