@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from grossnet.session import new_run_dir
+
 
 def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -51,11 +53,16 @@ def rank_in_groups(df: DataFrame, by: list[str], order: list[Column], name: str
     Here the rows are range-partitioned on (group, order) instead, so a large
     group is spread over consecutive partitions; each partition numbers its own
     rows, and a group's offset in a partition is the number of its rows in the
-    earlier partitions (a table of partitions x groups, small).
+    earlier partitions (a table of partitions x groups, small).  The spread rows
+    are written once: both the numbering and the offsets read the same partitions.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    n = partitions or spark.sparkContext.defaultParallelism
     spread = (df.repartitionByRange(n, *[F.col(c) for c in by], *order)
               .withColumn("_part", F.spark_partition_id()))
+    path = new_run_dir(spark, "ranked")
+    spread.write.parquet(path)
+    spread = spark.read.schema(spread.schema).parquet(path)
     local = spread.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part", *by).orderBy(*order)))
     sizes = spread.groupBy("_part", *by).agg(F.count("*").alias("_rows"))

@@ -58,7 +58,8 @@ def late_arrival_impact(spark: SparkSession, root: str, days: int = 30) -> DataF
     arrived within ``days`` days after the month closed - what a report
     published then could see; "final" takes the newest version overall.  Both
     are priced with the gross price and grouped by the product's category.
-    late_versions counts the keys whose final version arrived after the cutoff.
+    late_versions counts the keys whose final version arrived after the cutoff,
+    once per category however many price or product rows match.
     """
     t = tables(spark, root)
     fact = t["fact_sales_monthly"]
@@ -72,7 +73,7 @@ def late_arrival_impact(spark: SparkSession, root: str, days: int = 30) -> DataF
         rows = rows.where(F.col("category").isNotNull() & F.col("fiscal_year").isNotNull())
         aggs = [sum0("gross_sales", f"{prefix}_gross_sales")]
         if "_late" in extra:
-            aggs.append(F.count_if(F.col("_late")).alias("late_versions"))
+            aggs.append(F.count_distinct(F.when(F.col("_late"), F.struct(*SALE_KEY))).alias("late_versions"))
         return rows.groupBy("fiscal_year", "category").agg(*aggs)
 
     both = by_category(final, "final", ["_late"]).join(

@@ -7,9 +7,9 @@ r AS (
     WHERE date IS NOT NULL AND product_code IS NOT NULL AND customer_code IS NOT NULL
 ),
 fin AS (
-    SELECT fiscal_year, category, coalesce(sum(gross_sales), 0) AS g, count(*) FILTER (WHERE late) AS late_versions
+    SELECT fiscal_year, category, coalesce(sum(gross_sales), 0) AS g, count(DISTINCT (date, product_code, customer_code)) FILTER (WHERE late) AS late_versions
     FROM (SELECT CAST(year(v.date) + CASE WHEN month(v.date) >= 9 THEN 1 ELSE 0 END AS SMALLINT) AS fiscal_year, d.category,
-           p.gross_price * CAST(v.sold_quantity AS DOUBLE) AS gross_sales, v.late
+           p.gross_price * CAST(v.sold_quantity AS DOUBLE) AS gross_sales, v.late, v.date, v.product_code, v.customer_code
     FROM (SELECT * FROM (
         SELECT *, row_number() OVER (PARTITION BY date, product_code, customer_code
                                      ORDER BY ingested_at DESC, sold_quantity DESC NULLS LAST) AS rn

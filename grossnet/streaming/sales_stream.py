@@ -20,8 +20,10 @@ boundaries or on the order of rows within a batch.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from grossnet.functions.fiscal import arrived_within
 from grossnet.operators.pnl import SALE_KEY, pnl_rows, sales_rows, with_gross_sales
@@ -64,11 +66,16 @@ class CommittedLog:
     Readers see committed attempts only, one per batch (all attempts of a
     batch hold the same rows, since a replayed batch recomputes the same
     output), so a replay after a failure never doubles a batch.
+
+    A batch without rows leaves no files; ``schema``, that of the rows, lets such
+    batches and logs be read as empty.
     """
 
     COMMIT_SCHEMA = "batch_id long, attempt string"
 
-    def __init__(self, root: str, partition_cols: tuple[str, ...] = ()):
+    def __init__(self, root: str, partition_cols: tuple[str, ...] = (),
+                 schema: StructType | None = None):
+        self.schema = schema
         self.root = root.rstrip("/")
         self.partition_cols = list(partition_cols)
 
@@ -85,11 +92,23 @@ class CommittedLog:
          .parquet(self.data))
         return attempt
 
+    def _open(self, spark: SparkSession, path: str) -> DataFrame:
+        reader = spark.read.option("basePath", self.data)
+        if self.schema is None:
+            return reader.parquet(path)
+        full = StructType([*self.schema.fields, StructField("batch_id", LongType()),
+                           StructField("attempt", StringType())])
+        try:
+            return reader.schema(full).parquet(path)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            return spark.createDataFrame([], full)
+
     def read_attempt(self, spark: SparkSession, batch_id: int, attempt: str) -> DataFrame:
         """The rows of one written attempt (committed or not)."""
-        return (spark.read.option("basePath", self.data)
-                .parquet(f"{self.data}/batch_id={batch_id}/attempt={attempt}")
-                .drop("batch_id", "attempt"))
+        return self._open(spark, f"{self.data}/batch_id={batch_id}/attempt={attempt}") \
+            .drop("batch_id", "attempt")
 
     def commit(self, spark: SparkSession, batch_id: int, attempt: str) -> None:
         record = spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"),
@@ -114,10 +133,18 @@ class CommittedLog:
         if after is not None:
             commits = commits.where(F.col("batch_id") > after)
         chosen = commits.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-        rows = spark.read.parquet(self.data)
+        rows = self._open(spark, self.data)
         return rows.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
+def read_or_empty(spark: SparkSession, log: CommittedLog) -> DataFrame:
+    """All committed rows; none when no batch ever ran and the log knows its schema."""
+    rows = log.read(spark)
+    if rows is None and log.schema is not None:
+        return spark.createDataFrame([], StructType([*log.schema.fields, StructField("batch_id", LongType())]))
+    return rows
+
+
 def newest_per_key(log: DataFrame, key: list[str]) -> DataFrame:
     """For every key, the rows of its newest batch."""
     newest = F.max("batch_id").over(Window.partitionBy(*key))
@@ -136,30 +163,34 @@ def _run_update_stream(updates: DataFrame, checkpoint: str, write_batch) -> None
     query.awaitTermination()
 
 
-def _run_to_change_log(updates: DataFrame, sink: str, checkpoint: str, transform=None) -> None:
+def _run_to_change_log(updates: DataFrame, sink: str, checkpoint: str, transform=None) -> StructType:
     """Append each micro-batch's changed rows (optionally transformed) to the
-    change log at ``sink``."""
+    change log at ``sink``; returns the schema of its rows."""
     log = CommittedLog(sink)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         log.append(transform(batch) if transform else batch, batch_id)
 
     _run_update_stream(updates, checkpoint, write_batch)
+    none = updates.sparkSession.createDataFrame([], updates.schema)
+    return (transform(none) if transform else none).schema
 
 
 def _snapshots(sink: str) -> CommittedLog:
     return CommittedLog(f"{sink.rstrip('/')}/snapshots")
 
 
-def read_change_log(spark: SparkSession, sink: str, key: list[str]) -> DataFrame:
+def read_change_log(spark: SparkSession, sink: str, key: list[str],
+                    schema: StructType | None = None) -> DataFrame:
     """The current table: for every key, the rows of its newest change.
 
     Reading starts from the newest compacted snapshot, if any, and applies only
-    the changes committed after it.
+    the changes committed after it.  With the ``schema`` of its rows, a log
+    without any row reads as an empty table.
     """
     snapshot = _snapshots(sink).read(spark)
     if snapshot is None:
-        return newest_per_key(CommittedLog(sink).read(spark), key)
+        return newest_per_key(read_or_empty(spark, CommittedLog(sink, schema=schema)), key)
     last = snapshot.agg(F.max("batch_id")).first()[0]
     base = snapshot.where(F.col("batch_id") == last)
     later = CommittedLog(sink).read(spark, after=last)
@@ -189,10 +220,10 @@ def current_version_updates(stream: DataFrame) -> DataFrame:
 
 
 def run_current_versions(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                         transform=None, max_files_per_trigger: int = 1) -> None:
+                         transform=None, max_files_per_trigger: int = 1) -> StructType:
     _use_rocksdb(spark)
     updates = current_version_updates(read_sales_stream(spark, source, max_files_per_trigger))
-    _run_to_change_log(updates, sink, checkpoint, transform)
+    return _run_to_change_log(updates, sink, checkpoint, transform)
 
 
 def incremental_pnl_upsert_job(spark: SparkSession, lookups_root: str, source: str,
@@ -212,8 +243,8 @@ def incremental_pnl_upsert_job(spark: SparkSession, lookups_root: str, source: s
                         t["pre_invoice_deductions"], t["post_invoice_deductions"],
                         t["manufacturing_cost"], t["dim_customer"], t["freight_cost"])
 
-    run_current_versions(spark, source, sink, checkpoint, price, max_files_per_trigger)
-    current = read_change_log(spark, sink, SALE_KEY)
+    schema = run_current_versions(spark, source, sink, checkpoint, price, max_files_per_trigger)
+    current = read_change_log(spark, sink, SALE_KEY, schema)
     return current.select("date", "fiscal_year", "product_code", "customer_code",
                           "sold_quantity", "ingested_at", "gross_sales", "net_invoice_sales",
                           "net_sales", "cost_of_goods", "gross_margin_pct", "net_profit")
@@ -242,8 +273,6 @@ def stream_category_revenue_job(spark: SparkSession, lookups_root: str, source:
     """
     _use_rocksdb(spark)
     t = TableSet(spark, lookups_root)
-    versions = CommittedLog(f"{sink}/versions", partition_cols=("month",))
-    deltas = CommittedLog(f"{sink}/deltas")
 
     def contributions(rows: DataFrame, sign: int) -> DataFrame:
         priced = with_category(with_gross_sales(sales_rows(rows), t["gross_price"]),
@@ -253,11 +282,22 @@ def stream_category_revenue_job(spark: SparkSession, lookups_root: str, source:
                              (F.col("gross_sales") * F.lit(float(sign))).alias("gross_sales"),
                              F.lit(sign).cast("bigint").alias("sales"))
 
+    def by_month(batch: DataFrame) -> DataFrame:
+        return batch.select(*SALE_KEY, "sold_quantity", "ingested_at") \
+            .withColumn("month", F.trunc("date", "month"))
+
+    def summed(delta: DataFrame) -> DataFrame:
+        return delta.groupBy("fiscal_year", "category").agg(
+            F.sum("gross_sales").alias("gross_sales"), F.sum("sales").alias("sales"))
+
+    updates = current_version_updates(read_sales_stream(spark, source, max_files_per_trigger))
+    none = by_month(spark.createDataFrame([], updates.schema))
+    versions = CommittedLog(f"{sink}/versions", ("month",), none.schema)
+    deltas = CommittedLog(f"{sink}/deltas", schema=summed(contributions(none, 1)).schema)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # the batch is written once and read back, so the stateful step runs once
-        rows = batch.select(*SALE_KEY, "sold_quantity", "ingested_at") \
-            .withColumn("month", F.trunc("date", "month"))
-        attempt = versions.write(rows, batch_id)
+        attempt = versions.write(by_month(batch), batch_id)
         current = versions.read_attempt(spark, batch_id, attempt)
         earlier = versions.read(spark, before=batch_id)
         delta = contributions(current, 1)
@@ -267,13 +307,11 @@ def stream_category_revenue_job(spark: SparkSession, lookups_root: str, source:
                 earlier.join(months, "month", "left_semi")
                 .join(current.select(*SALE_KEY), SALE_KEY, "left_semi"), SALE_KEY)
             delta = delta.unionByName(contributions(replaced, -1))
-        deltas.append(delta.groupBy("fiscal_year", "category").agg(
-            F.sum("gross_sales").alias("gross_sales"), F.sum("sales").alias("sales")), batch_id)
+        deltas.append(summed(delta), batch_id)
         versions.commit(spark, batch_id, attempt)
 
-    updates = current_version_updates(read_sales_stream(spark, source, max_files_per_trigger))
     _run_update_stream(updates, checkpoint, write_batch)
-    totals = deltas.read(spark).groupBy("fiscal_year", "category").agg(
+    totals = read_or_empty(spark, deltas).groupBy("fiscal_year", "category").agg(
         F.coalesce(F.sum("gross_sales"), F.lit(0.0)).alias("gross_sales"),
         F.sum("sales").alias("sales"))
     return totals.where(F.col("sales") > 0).select(
@@ -308,8 +346,8 @@ def stream_on_time_quantities_job(spark: SparkSession, source: str, sink: str,
     _use_rocksdb(spark)
     updates = on_time_updates(read_sales_stream(spark, source, max_files_per_trigger),
                               allowed_days)
-    _run_to_change_log(updates, sink, checkpoint)
-    return read_change_log(spark, sink, ["date"]).select(
+    schema = _run_to_change_log(updates, sink, checkpoint)
+    return read_change_log(spark, sink, ["date"], schema).select(
         "date", "on_time_rows", "late_rows", "on_time_quantity")
 
 

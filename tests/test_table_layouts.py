@@ -6,8 +6,11 @@ import os
 
 from grossnet.sources.catalog import discover_tables
 from grossnet.sources.tables import read_table
+from grossnet.streaming import sales_stream
 from grossnet.streaming.sales_stream import read_sales_stream, table_source
 
+from tests.conftest import write_tables
+
 
 def streamed_rows(spark, root, scratch, name):
     query = read_sales_stream(spark, table_source(root, "fact_sales_monthly"), 100).writeStream \
@@ -29,3 +32,12 @@ def test_other_files_are_no_tables(spark, sf0001, scratch):
     with open(os.path.join(scratch, "tables.json"), "w") as other:
         other.write("{}")
     assert [r["table_name"] for r in discover_tables(spark, scratch).collect()] == ["dim_market"]
+
+
+def test_streams_without_usable_rows_give_empty_tables(spark, scratch):
+    keyless = {"fact_sales_monthly": [{"customer_code": 1, "sold_quantity": 3}]}
+    for name, rows in (("none", {}), ("keyless", keyless)):
+        root = write_tables(spark, f"{scratch}/{name}", rows)
+        for job in (sales_stream.incremental_pnl_upsert, sales_stream.stream_category_revenue,
+                    sales_stream.stream_on_time_quantities):
+            assert job(spark, root).count() == 0
