@@ -6,6 +6,8 @@ fiscal 2021 and August 2020 in fiscal 2020.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,12 @@ def fiscal_year(date, start_month: int = FISCAL_START_MONTH) -> Column:
     return (F.year(d) + shift).cast("smallint")
 
 
+def in_fiscal_year(date, year: int, start_month: int = FISCAL_START_MONTH) -> Column:
+    """True for dates of fiscal year ``year``; plain bounds, so a scan can skip other years."""
+    d = _c(date)
+    return (d >= F.lit(dt.date(year - 1, start_month, 1))) & (d < F.lit(dt.date(year, start_month, 1)))
+
+
 def fiscal_date(date, start_month: int = FISCAL_START_MONTH) -> Column:
     """The date moved into its fiscal year: months from ``start_month`` on gain
     ``13 - start_month`` calendar months (clamped to a shorter month's end)."""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from grossnet.functions.fiscal import in_fiscal_year
 from grossnet.functions.numeric import (millions, percent_of, round_half_even,
                                         zero_if_invalid)
 from grossnet.operators.grid import fill_grid, year_grid
@@ -106,7 +107,7 @@ def top_category_history(spark: SparkSession, root: str, n: int = 3) -> DataFram
 def year_profit_by_category(spark: SparkSession, root: str, year: int = 2021) -> DataFrame:
     """One fiscal year's net profit per category (all categories), ascending."""
     t = tables(spark, root)
-    rows = with_category(pnl_of(t).where(F.col("fiscal_year") == year), t["dim_product"])
+    rows = with_category(pnl_of(t).where(in_fiscal_year("date", year)), t["dim_product"])
     totals = (rows.where(F.col("category").isNotNull())
               .groupBy("category").agg(F.sum("net_profit").alias("_sum")))
     cats = t["dim_product"].select("category").where(F.col("category").isNotNull()).distinct()

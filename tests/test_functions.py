@@ -162,3 +162,12 @@ def test_shares_total_100_and_halves_cover_dated_rows(spark, data_dir):
         halves = {r.half: r.rows for r in profiling.split_counts(spark, root).collect()}
         dated = read_table(spark, root, "post_invoice_deductions").where("date is not null").count()
         assert halves["18_20"] + halves["21_22"] == dated
+
+
+def test_one_year_report_skips_other_years_in_both_facts(spark, sf0001, capsys):
+    from grossnet.plans.categories import year_profit_by_category
+
+    year_profit_by_category(spark, sf0001, 2021).explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters")]
+    bounded = [s for s in scans if "GreaterThanOrEqual(date,2020-09-01)" in s and "LessThan(date,2021-09-01)" in s]
+    assert len(bounded) == 2
