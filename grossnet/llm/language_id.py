@@ -6,8 +6,8 @@ with the predicted bits, each weighted by its logistic loss, and the nearest win
 The score is the winner's share of the softened distances; predictions whose two
 nearest codewords are almost equally far are flagged as ambiguous.
 
-Training uses a bounded sample (``per_language`` documents of each language, chosen
-by a hash of the text); prediction reads every whole text.  Null texts and texts
+Training uses a bounded sample (``per_language`` distinct texts of each language, those
+of lowest hash); prediction reads every whole text.  Null texts and texts
 without a letter are ``und`` with score 0; so is everything when nothing is labelled.
 """
 
@@ -17,7 +17,7 @@ import itertools
 import re
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grossnet.llm.common import read_corpus_table, value_function
@@ -71,23 +71,39 @@ def decode(margins: np.ndarray, code: np.ndarray) -> tuple[int, float, bool]:
     return best, float(share[best]), bool(share[best] - runner_up < 0.1)
 
 
+def training_sample(rows: DataFrame, per_language: int) -> tuple[list[str], DataFrame]:
+    """(languages, rows of lang and text): up to ``per_language`` distinct texts of each
+    language, those of lowest hash, from columns text and lang."""
+    hashed = rows.select("lang", "text", F.xxhash64("text").alias("hash"))
+    texts = {r["lang"]: r["n"] for r in
+             hashed.groupBy("lang").agg(F.approx_count_distinct("hash").alias("n")).collect()}
+    if not texts:
+        return [], rows.select("lang", "text")
+    # the lowest hashes lie in a part of the hash range that holds about twice as many
+    # texts as wanted; only those are compared
+    highest = {lang: min(2 ** 63 - 1, 2 ** 64 * 2 * (per_language + 50) // max(n, 1) - 2 ** 63)
+               for lang, n in texts.items()}
+    near = hashed.where(F.col("hash") <= F.coalesce(*[F.when(F.col("lang") == lang, F.lit(top))
+                                                      for lang, top in highest.items()]))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "text"))
+    return sorted(texts), near.distinct().withColumn("place", place).where(F.col("place") <= per_language) \
+        .select("lang", "text")
+
+
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
           per_language: int = 400) -> tuple[list[str], np.ndarray, np.ndarray]:
     """(languages, code, weights) from rows with a language and a text with letters."""
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")) \
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    languages = sorted(counts)
+    languages, chosen = training_sample(rows, per_language)
     if not languages:
         return [], np.zeros((0, 1)), np.zeros((DIMENSIONS, 1))
-    share = F.coalesce(*[F.when(F.col("lang") == lang, F.lit(min(1.0, 1.5 * per_language / n + 0.002)))
-                         for lang, n in counts.items()])
-    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     features = value_function(
         lambda: lambda text: (trigram_features(text).astype("<f4").tobytes(),), "f binary")(F.col("text"))
-    sample = rows.where(place < share).limit(2 * per_language * len(languages)) \
-        .select("lang", features["f"].alias("f")).collect()
-    languages = sorted({r["lang"] for r in sample})
+    sample = chosen.select("lang", features["f"].alias("f")).collect()
+    missing = set(languages) - {r["lang"] for r in sample}
+    if missing:
+        raise ValueError(f"no training text was found for {sorted(missing)}; did the table change while it was read?")
     code = codewords(len(languages))
     x = np.array([np.frombuffer(r["f"], "<f4") for r in sample], float)
     return languages, code, fit(x, np.array([languages.index(r["lang"]) for r in sample]), code)
