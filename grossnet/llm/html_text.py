@@ -8,8 +8,8 @@ a slot while equal text stays fixed.  Wrappers of parts of a host merge the same
 so partial ones are built where the pages lie and only they are shuffled.
 
 A page's main text is what its wrapper has inside the article (or main) container,
-without navigation, notices, adverts, comments and the like, and without fixed text
-in containers of its own.  Pages without such a container give all their other text.
+without navigation, notices, adverts, comments and the like, and without containers
+whose text stays the same in different articles.  Pages without such a container give all their other text.
 
 Null and empty pages have an empty text.  Pages without a host share one wrapper.
 """
@@ -40,7 +40,7 @@ SIDE_WORDS = frozenset("ad ads advert advertisement banner sponsor sponsored pro
                        "comment comments respond reply replies disqus share sharing social related widget login "
                        "search".split())
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
-ENOUGH_PAGES = 5
+ENOUGH_ARTICLES = 5
 
 
 def text_blocks(page: str | None) -> list[tuple[str, str]]:
@@ -89,27 +89,41 @@ def main_depth(path: str) -> int:
     return 0
 
 
+def without_sides(blocks: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """The blocks that are not beside the main text."""
+    return [(path, text) for path, text in blocks if not is_side(path)]
+
+
 def page_wrapper(blocks: list[tuple[str, str]]) -> list[list]:
-    """[path, pages, repeated, fixed text or null] per group of slots."""
+    """[path, articles, repeated, fixed text or null] per group of slots.  For containers
+    inside the article, ``articles`` lists the digest of the article's own text."""
+    inside = [(path, text) for path, text in without_sides(blocks) if main_depth(path)]
+    own = [text for path, text in inside if path.count(">") + 1 == main_depth(path)]
+    article = [xxhash.xxh3_64_hexdigest(" ".join(own).encode("utf-8", "replace"))]
+    nested = {path for path, _ in inside if path.count(">") + 1 > main_depth(path)}
     groups: dict[str, list] = {}
     for path, text in blocks:
-        group = groups.setdefault(path, [path, 1, 0, xxhash.xxh3_64()])
-        group[2] += 1
-        group[3].update(text.encode("utf-8", "replace"))
-    return [[path, 1, int(n > 1), text.hexdigest()] for path, _, n, text in groups.values()]
+        group = groups.setdefault(path, [path, 0, xxhash.xxh3_64()])
+        group[1] += 1
+        group[2].update(text.encode("utf-8", "replace"))
+    return [[path, article if path in nested else [], int(n > 1), text.hexdigest()] for path, n, text in groups.values()]
+
+
+def united(a: list, b: list) -> list:
+    """One group for both; of the articles around it, as many as matter are kept."""
+    return [a[0], sorted({*a[1], *b[1]})[:ENOUGH_ARTICLES], a[2] | b[2], a[3] if a[3] == b[3] else None]
 
 
 def align(left: list[list], right: list[list]) -> list[list]:
     """One wrapper for both: matching groups unite, the others become optional."""
     if [g[0] for g in left] == [g[0] for g in right]:
-        return [[a[0], a[1] + b[1], a[2] | b[2], a[3] if a[3] == b[3] else None] for a, b in zip(left, right)]
+        return [united(a, b) for a, b in zip(left, right)]
     out, placed = [], {}
     match = SequenceMatcher(None, [g[0] for g in left], [g[0] for g in right], autojunk=False)
     for _, a, b, c, d in match.get_opcodes():
         for group in left[a:b] + right[c:d]:
             if group[0] in placed:
-                seen = placed[group[0]]
-                seen[1:] = [seen[1] + group[1], seen[2] | group[2], seen[3] if seen[3] == group[3] else None]
+                placed[group[0]][:] = united(placed[group[0]], group)
             else:
                 placed[group[0]] = group[:]
                 out.append(placed[group[0]])
@@ -117,16 +131,13 @@ def align(left: list[list], right: list[list]) -> list[list]:
 
 
 def fixed_paths(wrapper: list[list]) -> set[str]:
-    """Containers of their own inside the article whose text never changes, on hosts
-    where the article's own text does."""
-    inside = [(g, g[0].count(">") + 1 > main_depth(g[0])) for g in wrapper if main_depth(g[0]) and not is_side(g[0])]
-    if not any(g[3] is None and not nested for g, nested in inside):
-        return set()
-    return {g[0] for g, nested in inside if nested and g[3] is not None and g[1] >= ENOUGH_PAGES}
+    """Containers inside the article whose text never changes although they stand in
+    different articles.  Copies of one article count once."""
+    return {path for path, articles, _, text in wrapper if text is not None and len(articles) >= ENOUGH_ARTICLES}
 
 
 def main_text(page: str | None, fixed: set[str]) -> str:
-    blocks = [(path, text) for path, text in text_blocks(page) if not is_side(path)]
+    blocks = without_sides(text_blocks(page))
     inside = [(path, text) for path, text in blocks if main_depth(path)]
     return " ".join(text for path, text in inside or blocks if path not in fixed)
 
