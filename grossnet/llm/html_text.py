@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from grossnet.llm.common import read_corpus_table, stored, struct_function
 
-TOKENS = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|select|button|head)\b"
+TOKENS = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|select|button|title)\b"
                     r"[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<",
                     re.DOTALL | re.IGNORECASE)
 CONTAINERS = frozenset("body nav header footer aside main article section div form ul ol table figure dialog menu".split())
@@ -40,6 +40,7 @@ SIDE_WORDS = frozenset("ad ads advert advertisement banner sponsor sponsored pro
                        "comment comments respond reply replies disqus share sharing social related widget login "
                        "search".split())
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
+HOLDERS = frozenset(("body", "main", "article"))
 ENOUGH_ARTICLES = 5
 
 
@@ -75,8 +76,19 @@ def text_blocks(page: str | None) -> list[tuple[str, str]]:
     return blocks
 
 
-def is_side(path: str) -> bool:
-    return any(label.split(".")[0] in SIDE_TAGS or SIDE_WORDS & set(label.split(".")[1:]) for label in path.split(">"))
+def is_side(path: str, holding: frozenset[str] = frozenset()) -> bool:
+    """Whether a container of the path is beside the main text.  Class names of the body,
+    of main and of the outermost article say nothing about that, nor do containers in
+    ``holding``, given by their paths."""
+    labels = path.split(">")
+    in_article = False
+    for i, label in enumerate(labels):
+        tag, *words = label.split(".")
+        named = SIDE_WORDS.intersection(words) and (tag not in HOLDERS or tag == "article" and in_article)
+        if (named or tag in SIDE_TAGS) and ">".join(labels[:i + 1]) not in holding:
+            return True
+        in_article |= tag == "article"
+    return False
 
 
 def main_depth(path: str) -> int:
@@ -89,9 +101,30 @@ def main_depth(path: str) -> int:
     return 0
 
 
+def around_article(path: str) -> frozenset[str]:
+    """Paths of the containers around the outermost article or main element, if any."""
+    labels = path.split(">")
+    tags = [label.split(".")[0] for label in labels]
+    depth = next((tags.index(tag) for tag in ("article", "main") if tag in tags), 0)
+    return frozenset(">".join(labels[:i + 1]) for i in range(depth))
+
+
 def without_sides(blocks: list[tuple[str, str]]) -> list[tuple[str, str]]:
-    """The blocks that are not beside the main text."""
-    return [(path, text) for path, text in blocks if not is_side(path)]
+    """The blocks that are not beside the main text.  If an article inside a container
+    named or tagged like a side part is longer than all other text, that container
+    holds the page's article and is none."""
+    clear = [(path, text) for path, text in blocks if not is_side(path)]
+    if any(label.split(".")[0] == "article" for path, _ in clear for label in path.split(">")):
+        return clear
+    lengths: dict[frozenset[str], int] = {}
+    for path, text in blocks:
+        holding = around_article(path)
+        if holding and is_side(path) and not is_side(path, holding):
+            lengths[holding] = lengths.get(holding, 0) + len(text)
+    if not lengths or max(lengths.values()) <= sum(len(text) for _, text in clear):
+        return clear
+    holding = max(lengths, key=lengths.get)
+    return [(path, text) for path, text in blocks if not is_side(path, holding)]
 
 
 def page_wrapper(blocks: list[tuple[str, str]]) -> list[list]:
