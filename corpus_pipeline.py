@@ -16,10 +16,12 @@ from grossnet.llm.common import read_corpus_table, stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be determined, with ``lang`` set where it was null."""
+    """Documents with a letter in their text.  A null ``lang`` is set to the predicted
+    language, and stays null if no document had one to learn from."""
     model = language_id.train(docs.where(~language_id.is_held_out()))
-    found = language_id.identify_languages(docs, model).where(F.col("lang_pred") != language_id.UNDETERMINED)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    found = language_id.identify_languages(docs.where(F.col("text").rlike(r"\p{L}")), model)
+    predicted = F.when(F.col("lang_pred") != language_id.UNDETERMINED, F.col("lang_pred"))
+    return found.withColumn("lang", F.coalesce("lang", predicted)).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
