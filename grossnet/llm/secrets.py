@@ -1,7 +1,7 @@
 """Secret scans: known credential forms plus strings of high entropy.
 
 Known forms are found by pattern.  Every other candidate string (20 or more
-characters of the key alphabet) is judged by Shannon entropy: a window slides over
+characters of the key alphabet that no known form covers) is judged by Shannon entropy: a window slides over
 it, character counts are updated by one character in and one out, and the string is
 reported when any window exceeds the threshold of its character class.  Strings that
 look random without being secret (UUIDs, dates and plain numbers, paths, alphabet
@@ -76,14 +76,16 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
         found += [(m.start(), 2, m.end()) for m in HEX.finditer(text, start, end)]
     known, reach, at = sorted(found), 0, 0
     for start, end in candidates:
+        parts = []      # what no known form covers
         while at < len(known) and known[at][0] < end:
+            parts.append((max(start, reach), known[at][0]))
             reach = max(reach, known[at][2])
             at += 1
-        value = text[start:end]
-        if reach > start or ALLOWED.fullmatch(value):
-            continue
-        if highest_entropy(value) > THRESHOLDS[character_class(value)]:
-            found.append((start, 3, end))
+        for first, last in (*parts, (max(start, reach), end)):
+            value = text[first:last]
+            if len(value) >= WINDOW and not ALLOWED.fullmatch(value) \
+                    and highest_entropy(value) > THRESHOLDS[character_class(value)]:
+                found.append((first, 3, last))
     return sorted(found)
 
 
