@@ -70,6 +70,17 @@ def suffixes() -> dict:
             "section": F.regexp_extract("path", "^/([^/]*)", 1)}
 
 
+def with_suffix_rates(frame: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Add the block rate of each suffix among ``labelled`` (a bounded sample), pulled
+    towards one half, which unseen suffixes get."""
+    for name, value in suffixes().items():
+        rates = labelled.groupBy(value.alias("_suffix")).agg(
+            ((F.sum("label") + 1) / (F.count("*") + 2)).alias("_rate"))
+        frame = frame.withColumn("_suffix", value).join(F.broadcast(rates), "_suffix", "left") \
+            .withColumn(f"{name}_rate", F.coalesce("_rate", F.lit(0.5))).drop("_suffix", "_rate")
+    return frame
+
+
 def filter_urls(df: DataFrame, url_col: str = "url", rules=RULES, sample_rows: int = 20_000,
                 trees: int = 20) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``block_score`` (null where a rule decides)
@@ -84,16 +95,12 @@ def filter_urls(df: DataFrame, url_col: str = "url", rules=RULES, sample_rows: i
     verdicts = [r["label"] for r in labelled.select("label").distinct().collect()]
     judge = F.lit(1.0 if verdicts == [1.0] else 0.0)
     if len(verdicts) == 2:
-        rates = {}
-        for name, value in suffixes().items():     # block rate per suffix, pulled towards one half
-            seen = labelled.groupBy(value.alias("s")).agg(F.sum("label").alias("b"), F.count("*").alias("n")) \
-                .orderBy(F.desc("n"), "s").limit(200).collect()
-            table = [x for r in seen for x in (F.lit(r["s"]), F.lit((r["b"] + 1) / (r["n"] + 2)))]
-            rates[f"{name}_rate"] = F.coalesce(F.create_map(*table)[value], F.lit(0.5))
-        names = [*lexical_features(), *rates]
+        names = [*lexical_features(), *[f"{name}_rate" for name in suffixes()]]
 
         def vectors(frame, column):
-            measured = frame.withColumn("_f", F.struct(*[v.cast("double").alias(k) for k, v in
+            rated = with_suffix_rates(frame, labelled)
+            rates = {f"{name}_rate": F.col(f"{name}_rate") for name in suffixes()}
+            measured = rated.withColumn("_f", F.struct(*[v.cast("double").alias(k) for k, v in
                                                          {**lexical_features(column), **rates}.items()]))
             return VectorAssembler(inputCols=[f"_f_{n}" for n in names], outputCol="_features").transform(
                 measured.select(*frame.columns, *[F.col(f"_f.{n}").alias(f"_f_{n}") for n in names]))
