@@ -110,6 +110,17 @@ def with_gross_sales(sales: DataFrame, gross_price: DataFrame) -> DataFrame:
     return joined.withColumn("gross_sales", gross_sales_expr()).drop("gross_price")
 
 
+def rate_lookups(gross_price: DataFrame, pre: DataFrame, post: DataFrame, cost: DataFrame,
+                 dim_customer: DataFrame, freight: DataFrame) -> dict[str, tuple[DataFrame, list[str]]]:
+    """The six lookups by name, each with its join keys, in the order they are joined."""
+    return {"post_invoice": (post_invoice_lookup(post), SALE_KEY),
+            "price": (price_lookup(gross_price), ["product_code", "fiscal_year"]),
+            "unit_cost": (unit_cost_lookup(cost), ["product_code", "fiscal_year"]),
+            "pre_invoice": (pre_invoice_lookup(pre), ["customer_code", "fiscal_year"]),
+            "customer": (customer_market_lookup(dim_customer), ["customer_code"]),
+            "freight": (freight_lookup(freight), ["market", "fiscal_year"])}
+
+
 def pnl_rows(sales: DataFrame, gross_price: DataFrame, pre: DataFrame,
              post: DataFrame, cost: DataFrame, dim_customer: DataFrame,
              freight: DataFrame, keep: list[str] | None = None,
@@ -122,25 +133,23 @@ def pnl_rows(sales: DataFrame, gross_price: DataFrame, pre: DataFrame,
     share of the sales rows is split across tasks when the lookup is not
     broadcast; the post-invoice join is on the full sale key and needs no salt.
     """
-    joined = sales.join(post_invoice_lookup(post), SALE_KEY, "left")
+    return pnl_from_lookups(sales, rate_lookups(gross_price, pre, post, cost, dim_customer, freight),
+                            keep, buckets)
+
+
+def pnl_from_lookups(sales: DataFrame, lookups: dict[str, tuple[DataFrame, list[str]]],
+                     keep: list[str] | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """``pnl_rows`` over lookups as ``rate_lookups`` returns them."""
+    lookups = dict(lookups)
+    joined = sales.join(lookups.pop("post_invoice")[0], SALE_KEY, "left")
+    # one salt per sales row, from the whole sale key: it spreads a hot product,
+    # customer or market alike.  Price and unit cost share a key and stand side by
+    # side, so the second reuses the first one's shuffle
     if buckets > 1:
-        # one salt per sales row, from the whole sale key: it spreads a hot
-        # product, customer or market alike
         joined = add_salt(joined, SALE_KEY, buckets)
-        for lookup, keys in [(price_lookup(gross_price), ["product_code", "fiscal_year"]),
-                             (pre_invoice_lookup(pre), ["customer_code", "fiscal_year"]),
-                             (unit_cost_lookup(cost), ["product_code", "fiscal_year"]),
-                             (customer_market_lookup(dim_customer), ["customer_code"]),
-                             (freight_lookup(freight), ["market", "fiscal_year"])]:
-            joined = salted_left_join(joined, lookup, keys, buckets)
-        joined = joined.drop(SALT)
-    else:
-        joined = (joined
-                  .join(price_lookup(gross_price), ["product_code", "fiscal_year"], "left")
-                  .join(pre_invoice_lookup(pre), ["customer_code", "fiscal_year"], "left")
-                  .join(unit_cost_lookup(cost), ["product_code", "fiscal_year"], "left")
-                  .join(customer_market_lookup(dim_customer), ["customer_code"], "left")
-                  .join(freight_lookup(freight), ["market", "fiscal_year"], "left"))
+    for lookup, keys in lookups.values():
+        joined = salted_left_join(joined, lookup, keys, buckets) if buckets > 1 else joined.join(lookup, keys, "left")
+    joined = joined.drop(SALT)
     gross = gross_sales_expr()
     qty = F.col("sold_quantity").cast("double")
     out = (joined
@@ -170,6 +179,20 @@ def sales_pnl(fact_sales: DataFrame, gross_price: DataFrame, pre: DataFrame,
                     dim_customer, freight, keep)
 
 
+AMOUNTS = ["gross_sale", "net_invoice_sale", "net_sale"]
+
+
+def decimal_amounts() -> dict[str, Column]:
+    """The three stored amounts of a sales row in exact decimals, each from the ones before it."""
+    money = "decimal(20,10)"
+    gross, net_invoice = F.col("gross_sale"), F.col("net_invoice_sale")
+    return {
+        "gross_sale": F.round(F.col("sold_quantity").cast("decimal(10,0)") * F.col("gross_price"), 10).cast(money),
+        "net_invoice_sale": F.round(gross - gross * F.col("pre_invoice_discount_pct"), 10).cast(money),
+        "net_sale": F.round(net_invoice - (gross * F.col("discounts_pct") + gross * F.col("other_deductions_pct")), 10)
+        .cast(money)}
+
+
 def sales_pnl_decimal(fact_sales: DataFrame, gross_price: DataFrame,
                       pre: DataFrame, post: DataFrame) -> DataFrame:
     """Fixed-point gross, net invoice and net sale per sales row.
@@ -178,7 +201,6 @@ def sales_pnl_decimal(fact_sales: DataFrame, gross_price: DataFrame,
     from zero to ten places before the next step uses it, and stored as
     decimal(20,10) (decimal(15,10) cannot hold amounts of 100,000 or more).
     """
-    money = "decimal(20,10)"
     price = gross_price.select("product_code", "fiscal_year", "gross_price")
     pre_l = pre.select(customer_code_of(pre).alias("customer_code"),
                        "fiscal_year", "pre_invoice_discount_pct")
@@ -188,28 +210,40 @@ def sales_pnl_decimal(fact_sales: DataFrame, gross_price: DataFrame,
             .join(post_l, SALE_KEY, "left")
             .join(price, ["product_code", "fiscal_year"], "left")
             .join(pre_l, ["customer_code", "fiscal_year"], "left"))
-    qty = F.col("sold_quantity").cast("decimal(10,0)")
-    gross = F.round(qty * F.col("gross_price"), 10).cast(money)
-    rows = rows.withColumn("gross_sale", gross)
-    net_invoice = F.round(F.col("gross_sale")
-                          - F.col("gross_sale") * F.col("pre_invoice_discount_pct"), 10).cast(money)
-    rows = rows.withColumn("net_invoice_sale", net_invoice)
-    net = F.round(F.col("net_invoice_sale")
-                  - (F.col("gross_sale") * F.col("discounts_pct")
-                     + F.col("gross_sale") * F.col("other_deductions_pct")), 10).cast(money)
-    rows = rows.withColumn("net_sale", net)
+    for name, amount in decimal_amounts().items():
+        rows = rows.withColumn(name, amount)
     return rows.select("date", "fiscal_year", "product_code", "customer_code",
                        "sold_quantity", "gross_sale", "net_invoice_sale", "net_sale")
 
 
-def update_from_join(df: DataFrame, lookup: DataFrame, keys: list[str], column: str,
-                     value: Column) -> DataFrame:
-    """Replace ``column`` by ``value`` computed over a left join to ``lookup``.
+def best_rows(lookup: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """One row per complete key: the one with the highest ``values``, the first deciding
+    before the next and null being lowest.  A map-side combined maximum."""
+    return (lookup.dropna(subset=keys).groupBy(*keys)
+            .agg(F.max(F.struct(*values)).alias("_best")).select(*keys, "_best.*"))
+
+
+def update_from_join(df: DataFrame, lookup: DataFrame, keys: list[str], values: list[str],
+                     column: str, amount: Column) -> DataFrame:
+    """Overwrite ``column`` by ``amount``, computed from the row and its lookup ``values``.
 
-    Rows without a matching lookup row get null; repeated lookup keys multiply
-    rows, as an UPDATE ... LEFT JOIN would touch each pairing.  The result is a
-    new DataFrame to be written as a new table version.
+    Every row stays exactly one row: of repeated lookup keys the best row applies
+    (see ``best_rows``).  Rows without a match get null, whatever was stored before.
+    The result is a new DataFrame to be written as a new table version.
     """
-    joined = df.join(lookup, keys, "left")
+    joined = spread_left_join(df, best_rows(lookup, keys, values), keys, SALE_KEY)
     columns = df.columns + ([column] if column not in df.columns else [])
-    return joined.withColumn(column, value).select(*columns)
+    return joined.withColumn(column, amount).select(*columns)
+
+
+def restate_amounts(sales: DataFrame, gross_price: DataFrame, pre: DataFrame, post: DataFrame) -> DataFrame:
+    """Overwrite the three amounts of stored sales rows from the current rates, in order,
+    each from the amounts just stored.  ``sales`` may lack the amounts."""
+    rows = sales.withColumn("fiscal_year", fiscal_year("date"))
+    amounts = decimal_amounts()
+    rows = update_from_join(rows, gross_price, ["product_code", "fiscal_year"], ["gross_price"],
+                            "gross_sale", amounts["gross_sale"])
+    rows = update_from_join(rows, pre.withColumn("customer_code", customer_code_of(pre)), ["customer_code", "fiscal_year"],
+                            ["pre_invoice_discount_pct"], "net_invoice_sale", amounts["net_invoice_sale"])
+    return update_from_join(rows, post.withColumn("customer_code", customer_code_of(post)), SALE_KEY,
+                            ["discounts_pct", "other_deductions_pct"], "net_sale", amounts["net_sale"])

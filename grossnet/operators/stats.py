@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _pearson(x: Column, y: Column) -> Column:
+def pearson(x: Column, y: Column) -> Column:
     """Sample Pearson coefficient; null with fewer than two rows or a constant side."""
     return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
 
@@ -15,7 +15,7 @@ def pearson_correlation(df: DataFrame, x: str, y: str) -> DataFrame:
     """One row: correlation of ``x`` and ``y`` over rows where both are set, and
     the number of such rows."""
     both = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-    return both.agg(_pearson(F.col(x), F.col(y)).alias("correlation"),
+    return both.agg(pearson(F.col(x), F.col(y)).alias("correlation"),
                     F.count("*").alias("pairs"))
 
 
@@ -32,7 +32,7 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
                 aggs.append(F.when(sd > 0, F.lit(1.0)).alias(name))
             elif i < j:
                 both = F.col(a).isNotNull() & F.col(b).isNotNull()
-                aggs.append(_pearson(F.when(both, F.col(a)), F.when(both, F.col(b))).alias(name))
+                aggs.append(pearson(F.when(both, F.col(a)), F.when(both, F.col(b))).alias(name))
             src = f"c{min(i, j)}_{max(i, j)}"
             cells.append(f"'{a}', '{b}', `{src}`")
     return df.agg(*aggs).select(F.expr(

@@ -17,10 +17,9 @@ from grossnet.functions.numeric import (millions, percent_of, round_half_even,
 from grossnet.operators.grid import fill_grid, year_grid
 from grossnet.operators.grouping import ordered_concat
 from grossnet.operators.ranking import dense_rank_desc, global_top_n, top_n_per_group
-from grossnet.operators.joins import spread_left_join
 from grossnet.operators.pnl import unit_cost_lookup
 from grossnet.operators.stats import correlation_matrix, pearson_correlation
-from grossnet.plans.common import (gross_rows_of, materialize, pnl_of, sum0, tables,
+from grossnet.plans.common import (gross_rows_of, materialize, pnl_of, pnl_totals, sum0, tables,
                                   with_category)
 from grossnet.sources.tables import TableSet
 
@@ -59,8 +58,8 @@ def revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profit_by_category_of(t: TableSet) -> DataFrame:
-    rows = with_category(pnl_of(t), t["dim_product"])
-    return _dense_category_totals(rows, t["dim_product"], "net_profit",
+    totals = pnl_totals(pnl_of(t), ["product_code", "fiscal_year"], ["net_profit"])
+    return _dense_category_totals(with_category(totals, t["dim_product"]), t["dim_product"], "net_profit",
                                   "net_profit_millions")
 
 
@@ -98,7 +97,10 @@ def top_categories_by_profit(spark: SparkSession, root: str, n: int = 3) -> Data
 
 def top_category_history(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """All years of revenue for every category that was ever in a year's top n."""
-    revenue = materialize(revenue_by_category(spark, root))
+    return history_of_top(materialize(revenue_by_category(spark, root)), n)
+
+
+def history_of_top(revenue: DataFrame, n: int = 3) -> DataFrame:
     top = top_n_categories(revenue, "gross_sales_millions", n).select("category")
     return (revenue.join(top, "category", "left_semi")
             .select("category", "fiscal_year", "gross_sales_millions"))
@@ -107,7 +109,8 @@ def top_category_history(spark: SparkSession, root: str, n: int = 3) -> DataFram
 def year_profit_by_category(spark: SparkSession, root: str, year: int = 2021) -> DataFrame:
     """One fiscal year's net profit per category (all categories), ascending."""
     t = tables(spark, root)
-    rows = with_category(pnl_of(t).where(in_fiscal_year("date", year)), t["dim_product"])
+    totals = pnl_totals(pnl_of(t).where(in_fiscal_year("date", year)), ["product_code"], ["net_profit"])
+    rows = with_category(totals, t["dim_product"])
     totals = (rows.where(F.col("category").isNotNull())
               .groupBy("category").agg(F.sum("net_profit").alias("_sum")))
     cats = t["dim_product"].select("category").where(F.col("category").isNotNull()).distinct()
@@ -122,15 +125,19 @@ def year_profit_by_category(spark: SparkSession, root: str, year: int = 2021) ->
 def category_pnl_units(t: TableSet) -> DataFrame:
     """P&L sums in units per observed (category, fiscal_year).
 
-    The enriched rows are joined again to the unit manufacturing cost; its sum
-    counts the unit cost once per row, not times quantity, as the cost report
-    always has.
+    The totals are joined again to the unit manufacturing cost; its sum counts
+    the unit cost once per P&L row, not times quantity, as the cost report always has.
     """
-    rows = spread_left_join(pnl_of(t), unit_cost_lookup(t["manufacturing_cost"]),
-                            ["product_code", "fiscal_year"], ["customer_code", "date"])
+    return category_sums(t, pnl_totals(pnl_of(t), ["product_code", "fiscal_year"], PNL_TOTALS[1:]))
+
+
+def category_sums(t: TableSet, totals: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """``PNL_TOTALS`` per category, fiscal year and ``by`` from totals per product."""
+    rows = totals.join(unit_cost_lookup(t["manufacturing_cost"]), ["product_code", "fiscal_year"], "left") \
+        .withColumn("manufacturing_cost", F.col("manufacturing_cost") * F.col("rows"))
     rows = with_category(rows, t["dim_product"])
     rows = rows.where(F.col("category").isNotNull() & F.col("fiscal_year").isNotNull())
-    return rows.groupBy("category", "fiscal_year").agg(*[sum0(m) for m in PNL_TOTALS])
+    return rows.groupBy("category", "fiscal_year", *by).agg(*[sum0(m) for m in PNL_TOTALS])
 
 
 def category_pnl_of(t: TableSet) -> DataFrame:
@@ -154,14 +161,13 @@ def _margins(df: DataFrame, suffix: str = "_millions") -> list:
             zero_if_invalid(percent_of(p, n)).alias(MARGINS[3])]
 
 
-def category_margins_of(t: TableSet) -> DataFrame:
-    cp = category_pnl_of(t)
+def margins_of(cp: DataFrame) -> DataFrame:
     return cp.select("category", "fiscal_year", *MILLIONS, *_margins(cp))
 
 
 def category_margins(spark: SparkSession, root: str) -> DataFrame:
     """The four margin ratios of the category totals (0 when undefined)."""
-    return category_margins_of(tables(spark, root))
+    return margins_of(category_pnl(spark, root))
 
 
 def focus_category_margins(spark: SparkSession, root: str,
@@ -172,7 +178,7 @@ def focus_category_margins(spark: SparkSession, root: str,
     over all years are chosen and shown in ascending name order.
     """
     t = tables(spark, root)
-    margins = materialize(category_margins_of(t))
+    margins = materialize(margins_of(category_pnl_of(t)))
     if categories is None:
         totals = margins.groupBy("category").agg(
             F.sum("manufacturing_cost_millions").alias("_cost"))
@@ -190,8 +196,7 @@ def focus_category_margins(spark: SparkSession, root: str,
                       *MILLIONS, *MARGINS)
 
 
-def profit_share_of(t: TableSet) -> DataFrame:
-    cp = category_pnl_of(t)
+def profit_share_of(cp: DataFrame) -> DataFrame:
     year_total = F.sum("net_profit_millions").over(Window.partitionBy("fiscal_year"))
     return cp.select("category", "fiscal_year", "net_profit_millions",
                      percent_of(F.col("net_profit_millions"), year_total)
@@ -200,7 +205,7 @@ def profit_share_of(t: TableSet) -> DataFrame:
 
 def profit_share(spark: SparkSession, root: str) -> DataFrame:
     """Each category's share of its fiscal year's net profit (may be < 0 or > 100)."""
-    return profit_share_of(tables(spark, root))
+    return profit_share_of(category_pnl(spark, root))
 
 
 def year_share_ranking(spark: SparkSession, root: str, year: int = 2021) -> DataFrame:
@@ -251,16 +256,15 @@ def cost_profit_correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 # -- scorecard -----------------------------------------------------------------
 
-def category_scorecard_of(t: TableSet) -> DataFrame:
-    units = category_pnl_units(t)
-    year = Window.partitionBy("fiscal_year")
-    rank_w = Window.partitionBy("fiscal_year").orderBy(F.col("gross_sales").desc())
+def scorecard_of(units: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Margins, profit share and revenue rank within each fiscal year and ``by``."""
+    year = Window.partitionBy(*by, "fiscal_year")
     return units.select(
-        "category", F.col("fiscal_year").cast("smallint").alias("fiscal_year"),
+        *by, "category", F.col("fiscal_year").cast("smallint").alias("fiscal_year"),
         "gross_sales", "net_sales", "cost_of_goods", "net_profit", "manufacturing_cost",
         *_margins(units, suffix=""),
         percent_of(F.col("net_profit"), F.sum("net_profit").over(year)).alias("profit_share_pct"),
-        F.dense_rank().over(rank_w).cast("int").alias("revenue_rank"))
+        F.dense_rank().over(year.orderBy(F.col("gross_sales").desc())).cast("int").alias("revenue_rank"))
 
 
 def category_scorecard(spark: SparkSession, root: str,
@@ -270,7 +274,7 @@ def category_scorecard(spark: SparkSession, root: str,
     from grossnet.sources.publish import write_table_atomically
     from grossnet.session import new_run_dir
     path = output_path or f"{new_run_dir(spark, 'category_scorecard')}/category_scorecard"
-    return write_table_atomically(category_scorecard_of(tables(spark, root)), path)
+    return write_table_atomically(scorecard_of(category_pnl_units(tables(spark, root))), path)
 
 
 # -- growth, seasonality, anomalies ------------------------------------------------

@@ -25,8 +25,21 @@ def pnl_of(t: TableSet, extra: list[str] | None = None,
 
 
 def gross_rows_of(t: TableSet) -> DataFrame:
-    """Sales rows with gross_sales only (price lookup alone)."""
-    return P.with_gross_sales(P.sales_rows(t["fact_sales_monthly"]), t["gross_price"])
+    """Units and gross sales per product and month (price lookup alone).
+
+    Quantities are summed before the price is joined, so the raw sales rows are never
+    shuffled; repeated prices still multiply their product's rows.
+    """
+    units = (P.sales_rows(t["fact_sales_monthly"]).groupBy("product_code", "date", "fiscal_year")
+             .agg(F.sum("sold_quantity").alias("sold_quantity")))
+    return P.with_gross_sales(units, t["gross_price"])
+
+
+def pnl_totals(rows: DataFrame, by: list[str], measures: list[str]) -> DataFrame:
+    """Sums of P&L ``measures`` per ``by`` (null when all are null) and the number of
+    ``rows``.  Dimensions are joined to these few rows instead of the P&L rows; a
+    repeated dimension key multiplies a sum as it would multiply the rows."""
+    return rows.groupBy(*by).agg(F.count("*").alias("rows"), *[F.sum(m).alias(m) for m in measures])
 
 
 def with_category(df: DataFrame, dim_product: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from grossnet.functions.numeric import percent_of
 from grossnet.operators.ranking import global_top_n
 from grossnet.plans.common import tables
+from grossnet.sources.tables import TableSet
 
 
 def avg_unit_cost(spark: SparkSession, root: str) -> DataFrame:
@@ -16,7 +17,10 @@ def avg_unit_cost(spark: SparkSession, root: str) -> DataFrame:
     Costs are inner-joined to the product dimension (repeated codes on either
     side multiply rows); groups whose costs are all null are omitted.
     """
-    t = tables(spark, root)
+    return avg_unit_cost_of(tables(spark, root))
+
+
+def avg_unit_cost_of(t: TableSet) -> DataFrame:
     rows = t["manufacturing_cost"].join(
         t["dim_product"].select("product_code", "category"), "product_code", "inner")
     rows = rows.where(F.col("category").isNotNull() & F.col("cost_year").isNotNull())
@@ -29,7 +33,11 @@ def avg_unit_cost(spark: SparkSession, root: str) -> DataFrame:
 
 def top_unit_costs(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The n category and cost-year pairs with the highest average unit cost."""
-    top = global_top_n(avg_unit_cost(spark, root),
+    return top_costs_of(avg_unit_cost(spark, root), n)
+
+
+def top_costs_of(costs: DataFrame, n: int = 10) -> DataFrame:
+    top = global_top_n(costs,
                        [F.col("avg_manufacturing_cost").desc(), F.col("category").asc(),
                         F.col("cost_year").asc()], n)
     return top.select("position", "category", "cost_year", "avg_manufacturing_cost")

@@ -9,17 +9,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grossnet.functions.numeric import percent_of
-from grossnet.operators.joins import spread_left_join
 from grossnet.operators.ranking import top_n_per_group
-from grossnet.plans.common import materialize, pnl_of, sum0, tables
+from grossnet.plans.common import materialize, pnl_of, pnl_totals, sum0, tables
 
 
 def market_pnl(spark: SparkSession, root: str) -> DataFrame:
     """Gross sales, net sales, cost of goods and net profit per region, sub-zone,
     market and fiscal year."""
     t = tables(spark, root)
-    rows = (spread_left_join(pnl_of(t), t["dim_customer"].select("customer_code", "market"),
-                             ["customer_code"], ["product_code", "date"])
+    totals = pnl_totals(pnl_of(t), ["customer_code", "fiscal_year"], ["gross_sales", "net_sales", "cost_of_goods", "net_profit"])
+    rows = (totals.join(t["dim_customer"].select("customer_code", "market"), "customer_code", "left")
             .join(t["dim_market"], "market", "left")
             .where(F.col("market").isNotNull() & F.col("fiscal_year").isNotNull()))
     return rows.groupBy("region", "sub_zone", "market", "fiscal_year").agg(
@@ -46,9 +45,8 @@ def top_customers_by_net_sales(spark: SparkSession, root: str, n: int = 5) -> Da
 def channel_platform_mix(spark: SparkSession, root: str) -> DataFrame:
     """Net sales and share of the fiscal year per platform and channel."""
     t = tables(spark, root)
-    rows = spread_left_join(pnl_of(t).where(F.col("fiscal_year").isNotNull()),
-                            t["dim_customer"].select("customer_code", "platform", "channel"),
-                            ["customer_code"], ["product_code", "date"])
+    totals = pnl_totals(pnl_of(t).where(F.col("fiscal_year").isNotNull()), ["customer_code", "fiscal_year"], ["net_sales"])
+    rows = totals.join(t["dim_customer"].select("customer_code", "platform", "channel"), "customer_code", "left")
     mix = rows.groupBy("fiscal_year", "platform", "channel").agg(sum0("net_sales"))
     year_total = F.sum("net_sales").over(Window.partitionBy("fiscal_year"))
     return mix.select("fiscal_year", "platform", "channel", "net_sales",

@@ -99,3 +99,23 @@ def write_table_atomically(df: DataFrame, root: str) -> DataFrame:
     """Publish ``df`` at ``root`` and return the table as read back."""
     publish(df, root)
     return read_published(df.sparkSession, root)
+
+
+def publish_set(tables: dict[str, DataFrame], root: str) -> str:
+    """Publish several tables under ``root`` as one: a single commit record makes all of
+    them visible, so readers see either the whole earlier set or the whole new one."""
+    version = new_version()
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(_data_path(f"{root.rstrip('/')}/{name}", version))
+    spark = next(iter(tables.values())).sparkSession
+    schemas = json.dumps({name: df.schema.json() for name, df in tables.items()})
+    spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("committed_at"),
+                          F.lit(schemas).alias("schema")).coalesce(1).write.mode("append").json(_commits_path(root))
+    return version
+
+
+def read_set(spark: SparkSession, root: str) -> dict[str, DataFrame] | None:
+    """The tables of the newest set published under ``root``; None if there is none."""
+    row = _newest_commit(spark, root)
+    return row and {name: read_version(spark, f"{root.rstrip('/')}/{name}", row["version"], schema)
+                    for name, schema in json.loads(row["schema"]).items()}

@@ -77,14 +77,14 @@ def test_no_python_evaluation_or_cross_join_in_report_plans(spark, sf0001):
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-def test_update_from_join_nulls_unmatched_rows(spark):
+def test_update_from_join_keeps_every_row_once(spark):
     from pyspark.sql import functions as F
     from grossnet.operators.pnl import update_from_join
-    sales = spark.createDataFrame([("P1", 2, 1.0), ("P2", 3, 1.0)], "p string, q int, amount double")
-    price = spark.createDataFrame([("P1", 10.0)], "p string, price double")
-    rows = sorted(update_from_join(sales, price, ["p"], "amount",
-                                   F.col("q") * F.col("price")).collect())
-    assert [tuple(r) for r in rows] == [("P1", 2, 20.0), ("P2", 3, None)]
+    sales = spark.createDataFrame([("P1", 2, 1.0), ("P1", 2, 1.0), ("P2", 3, 1.0), (None, 4, 1.0)], "p string, q int, amount double")
+    price = spark.createDataFrame([("P1", 10.0, None), ("P1", 10.0, 0.5), ("P1", 9.0, 0.9), ("P1", None, 1.0), (None, 5.0, 1.0)],
+                                  "p string, price double, rate double")
+    rows = update_from_join(sales, price, ["p"], ["price", "rate"], "amount", F.col("q") * F.col("price") * F.col("rate"))
+    assert sorted(map(tuple, rows.collect()), key=str) == [("P1", 2, 10.0), ("P1", 2, 10.0), ("P2", 3, None), (None, 4, None)]
 
 
 def test_rank_in_groups_equals_a_window_rank(spark):
