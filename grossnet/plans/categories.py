@@ -122,13 +122,14 @@ def year_profit_by_category(spark: SparkSession, root: str, year: int = 2021) ->
 
 # -- category P&L totals and what is derived from them ------------------------------
 
-def category_pnl_units(t: TableSet) -> DataFrame:
-    """P&L sums in units per observed (category, fiscal_year).
+def category_pnl_units(t: TableSet, year: int | None = None) -> DataFrame:
+    """P&L sums in units per observed (category, fiscal_year), of one ``year`` if given.
 
     The totals are joined again to the unit manufacturing cost; its sum counts
     the unit cost once per P&L row, not times quantity, as the cost report always has.
     """
-    return category_sums(t, pnl_totals(pnl_of(t), ["product_code", "fiscal_year"], PNL_TOTALS[1:]))
+    rows = pnl_of(t) if year is None else pnl_of(t).where(in_fiscal_year("date", year))
+    return category_sums(t, pnl_totals(rows, ["product_code", "fiscal_year"], PNL_TOTALS[1:]))
 
 
 def category_sums(t: TableSet, totals: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -140,8 +141,8 @@ def category_sums(t: TableSet, totals: DataFrame, by: tuple[str, ...] = ()) -> D
     return rows.groupBy("category", "fiscal_year", *by).agg(*[sum0(m) for m in PNL_TOTALS])
 
 
-def category_pnl_of(t: TableSet) -> DataFrame:
-    units = category_pnl_units(t)
+def category_pnl_of(t: TableSet, year: int | None = None) -> DataFrame:
+    units = category_pnl_units(t, year)
     return units.select("category", "fiscal_year",
                         *[millions(m).alias(f"{m}_millions") for m in PNL_TOTALS])
 
@@ -210,7 +211,7 @@ def profit_share(spark: SparkSession, root: str) -> DataFrame:
 
 def year_share_ranking(spark: SparkSession, root: str, year: int = 2021) -> DataFrame:
     """One fiscal year's category profit shares, largest first."""
-    shares = profit_share(spark, root).where(F.col("fiscal_year") == year)
+    shares = profit_share_of(category_pnl_of(tables(spark, root), year))
     w = Window.orderBy(F.col("net_profit_percentage").desc_nulls_last(),
                        F.col("category").asc())
     return shares.select(F.row_number().over(w).alias("position"), "category",

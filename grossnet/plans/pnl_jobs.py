@@ -67,13 +67,15 @@ def _with_match_counts(t: TableSet) -> DataFrame:
     Lookup rows are first counted per key, so each join adds one column per
     sales row and never multiplies the sales rows.
     """
-    # one salt per sales row, shared by the six joins (as in the P&L)
-    rows = add_salt(P.sales_rows(t["fact_sales_monthly"]), P.SALE_KEY)
-    for name, (lookup, keys) in _lookup_keys(t).items():
+    rows, lookups = P.sales_rows(t["fact_sales_monthly"]), _lookup_keys(t)
+    # as in the P&L: the deductions are as long as the sales and are joined first, on the
+    # whole sale key; one salt per sales row then serves the other five joins
+    for name in sorted(lookups, key=lambda n: n != "post_invoice"):
+        lookup, keys = lookups[name]
         counts = (lookup.where(reduce(lambda a, b: a & b,
                                       [F.col(k).isNotNull() for k in keys]))
                   .groupBy(*keys).agg(F.count("*").alias(f"m_{name}")))
-        rows = salted_left_join(rows, counts, keys)
+        rows = add_salt(rows.join(counts, keys, "left"), P.SALE_KEY) if name == "post_invoice" else salted_left_join(rows, counts, keys)
     return rows.select("fiscal_year", *[F.coalesce(F.col(f"m_{n}"), F.lit(0)).alias(f"m_{n}")
                                         for n in LOOKUPS])
 

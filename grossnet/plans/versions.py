@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from grossnet.functions.fiscal import arrived_within, month_close, whole_days_between
 from grossnet.functions.numeric import percent_of
-from grossnet.operators.pnl import SALE_KEY, sales_rows, with_gross_sales
-from grossnet.plans.common import sum0, tables, with_category
+from grossnet.operators.pnl import SALE_KEY, price_lookup, sales_rows
+from grossnet.plans.common import tables, with_category
 
 
 def winner_struct() -> Column:
@@ -62,22 +62,22 @@ def late_arrival_impact(spark: SparkSession, root: str, days: int = 30) -> DataF
     once per category however many price or product rows match.
     """
     t = tables(spark, root)
-    fact = t["fact_sales_monthly"]
-    reported = current_versions(fact.where(arrived_within("date", "ingested_at", days)))
-    final = current_versions(fact).withColumn(
-        "_late", ~arrived_within("date", "ingested_at", days))
-
-    def by_category(versions: DataFrame, prefix: str, extra=()) -> DataFrame:
-        rows = with_category(with_gross_sales(sales_rows(versions, list(extra)),
-                                              t["gross_price"]), t["dim_product"])
-        rows = rows.where(F.col("category").isNotNull() & F.col("fiscal_year").isNotNull())
-        aggs = [sum0("gross_sales", f"{prefix}_gross_sales")]
-        if "_late" in extra:
-            aggs.append(F.count_distinct(F.when(F.col("_late"), F.struct(*SALE_KEY))).alias("late_versions"))
-        return rows.groupBy("fiscal_year", "category").agg(*aggs)
-
-    both = by_category(final, "final", ["_late"]).join(
-        by_category(reported, "reported"), ["fiscal_year", "category"], "full_outer")
+    # one pass keeps both versions of a key: the newest, and the newest in time
+    in_time = arrived_within("date", "ingested_at", days)
+    versions = (t["fact_sales_monthly"].dropna(subset=SALE_KEY).groupBy(*SALE_KEY)
+                .agg(F.max(winner_struct()).alias("final"), F.max(F.when(in_time, winner_struct())).alias("reported")))
+    late = ~arrived_within("date", F.col("final.ingested_at"), days)
+    units = sales_rows(versions.withColumn("sold_quantity", F.lit(None)), ["final", "reported"]) \
+        .groupBy("product_code", "fiscal_year").agg(
+            F.sum("final.sold_quantity").alias("final"), F.sum("reported.sold_quantity").alias("reported"),
+            F.count_if(late).alias("late_versions"))
+    # a key counts once per category, however many price or product rows match
+    categories = t["dim_product"].select("product_code", "category").distinct()
+    counted = units.join(categories, "product_code", "left").groupBy("fiscal_year", "category").agg(F.sum("late_versions").alias("late_versions"))
+    priced = with_category(units.join(price_lookup(t["gross_price"]), ["product_code", "fiscal_year"], "left"), t["dim_product"])
+    sums = priced.where(F.col("category").isNotNull() & F.col("fiscal_year").isNotNull()).groupBy("fiscal_year", "category").agg(
+        *[F.sum(F.col(v) * F.col("gross_price")).alias(f"{v}_gross_sales") for v in ("final", "reported")])
+    both = sums.join(counted, ["fiscal_year", "category"], "left")
     reported_gross = F.coalesce(F.col("reported_gross_sales"), F.lit(0.0))
     final_gross = F.coalesce(F.col("final_gross_sales"), F.lit(0.0))
     return both.select(
