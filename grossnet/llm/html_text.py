@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from grossnet.llm.common import read_corpus_table, stored, struct_function
 
-TOKENS = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|select|button|title)\b"
+TOKENS = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|select|button|title)(?=[\s/>])"
                     r"[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<",
                     re.DOTALL | re.IGNORECASE)
 CONTAINERS = frozenset("body nav header footer aside main article section div form ul ol table figure dialog menu".split())
@@ -39,6 +39,10 @@ SIDE_WORDS = frozenset("ad ads advert advertisement banner sponsor sponsored pro
                        "breadcrumbs sidebar header footer cookie cookies consent notice newsletter subscribe popup modal "
                        "comment comments respond reply replies disqus share sharing social related widget login "
                        "search".split())
+# words that say nothing about what a container holds
+PLAIN_WORDS = frozenset("area bar block box button buttons container content icons inner items links list module outer "
+                        "panel post posts articles section stories thread wrap wrapper".split())
+SIDE = "~side"      # marks a container named like a side part and nothing else
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 HOLDERS = frozenset(("body", "main", "article"))
 ENOUGH_ARTICLES = 5
@@ -71,7 +75,9 @@ def text_blocks(page: str | None) -> list[tuple[str, str]]:
                 elif not token[4].endswith("/"):
                     names = " ".join(m.strip("\"'") for m in NAMED.findall(token[4])).lower()
                     words = sorted(set(re.findall(r"[a-z]+", names)))
-                    stack.append((tag, ".".join([tag, *words])))
+                    parts_of = [set(re.findall(r"[a-z]+", name)) for name in names.split()]
+                    side = any(w & SIDE_WORDS and w <= SIDE_WORDS | PLAIN_WORDS for w in parts_of)
+                    stack.append((tag, ".".join([tag, *words, *[SIDE] * side])))
     close_block()
     return blocks
 
@@ -79,12 +85,13 @@ def text_blocks(page: str | None) -> list[tuple[str, str]]:
 def is_side(path: str, holding: frozenset[str] = frozenset()) -> bool:
     """Whether a container of the path is beside the main text.  Class names of the body,
     of main and of the outermost article say nothing about that, nor do containers in
-    ``holding``, given by their paths."""
+    ``holding``, given by their paths.  Inside the article a name must mean nothing but a
+    side part: "related-posts" does, "related-work" does not."""
     labels = path.split(">")
     in_article = False
     for i, label in enumerate(labels):
         tag, *words = label.split(".")
-        named = SIDE_WORDS.intersection(words) and (tag not in HOLDERS or tag == "article" and in_article)
+        named = (SIDE in words if in_article else SIDE_WORDS.intersection(words)) and (tag not in HOLDERS or tag == "article" and in_article)
         if (named or tag in SIDE_TAGS) and ">".join(labels[:i + 1]) not in holding:
             return True
         in_article |= tag == "article"

@@ -14,7 +14,6 @@ without a letter are ``und`` with score 0; so is everything when nothing is labe
 from __future__ import annotations
 
 import itertools
-import re
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,7 +23,6 @@ from grossnet.llm.common import read_corpus_table, value_function
 
 DIMENSIONS = 4096
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def trigram_features(text: str) -> np.ndarray:
@@ -116,7 +114,7 @@ def identify_languages(df: DataFrame, model, text_col: str = "text") -> DataFram
 
     def make():
         def predict(text):
-            if not languages or text is None or not LETTER.search(text):
+            if not languages or text is None or not any(map(str.isalpha, text)):
                 return UNDETERMINED, 0.0, False
             best, score, ambiguous = decode(trigram_features(text) @ weights, code)
             return languages[best], score, ambiguous

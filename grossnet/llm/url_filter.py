@@ -91,7 +91,7 @@ def filter_urls(df: DataFrame, url_col: str = "url", rules=RULES, sample_rows: i
     blocked = F.col("rule").isin([r for r, verdict in rules if verdict == "block"])
     labelled = stored(
         ruled.where(F.col("rule").isNotNull()).select(F.col(url_col).alias("url"), "host", "path", blocked.cast("double").alias("label"))
-        .orderBy(F.xxhash64("url"), "url").limit(sample_rows), "url-sample").coalesce(1)
+        .distinct().orderBy(F.xxhash64("url"), "url").limit(sample_rows), "url-sample").coalesce(1)
     verdicts = [r["label"] for r in labelled.select("label").distinct().collect()]
     judge = F.lit(1.0 if verdicts == [1.0] else 0.0)
     if len(verdicts) == 2:
