@@ -72,3 +72,21 @@ def rank_in_groups(df: DataFrame, by: list[str], order: list[Column], name: str
     ranked = local.join(offsets, ["_part", *by], "inner")
     return ranked.withColumn(name, (F.col("_local") + F.col("_offset")).cast("int")) \
         .drop("_part", "_local", "_offset")
+
+
+def running_sum(df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over all rows up to this one under a total ``order``.
+
+    The rows are range-partitioned on the order and written once; each partition sums its
+    own rows, and the totals of the earlier partitions (a table as long as there are
+    partitions) are added, so no task sees all rows.
+    """
+    spread = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    path = new_run_dir(df.sparkSession, "running")
+    spread.write.parquet(path)
+    spread = df.sparkSession.read.schema(spread.schema).parquet(path)
+    up_to = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = spread.groupBy("_part").agg(F.sum(value).alias("_sum"))
+    earlier = F.coalesce(F.sum("_sum").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return (spread.withColumn("_own", F.sum(value).over(up_to)).join(parts.select("_part", earlier.alias("_before")), "_part")
+            .withColumn(name, F.col("_own") + F.col("_before")).drop("_part", "_own", "_before"))

@@ -7,9 +7,12 @@ import datetime as dt
 from decimal import Decimal as R
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
-from grossnet.plans import categories, costs, drilldown, drivers, estimates, pnl_jobs, report_set
+from grossnet.plans import categories, corrections, costs, drilldown, drivers, estimates, pnl_jobs, report_set
 from grossnet.sources import publish
+from grossnet.sources.schemas import TABLE_NAMES
 from tests.conftest import write_tables
 
 D = dt.date
@@ -138,3 +141,53 @@ def test_report_set_is_published_whole_and_resumes(spark, sf0001, scratch, monke
     monkeypatch.setattr(report_set, "report_totals", stopped)            # the run continues from its totals
     again = {tuple(r) for r in report_set.analysis_report_set(spark, "/nowhere", target, run).collect()}
     assert {r[:4] for r in again} == {r[:4] for r in rows} and publish.current_version(spark, target) != before
+
+
+def test_corrections_equal_scorecards_of_corrected_tables(spark, odd, scratch):
+    """Each step is repeated on copies of the tables and reported by the scorecard."""
+    from grossnet.functions import parse_int_code
+    got = {(r.category, r.fiscal_year, r.measure): r for r in corrections.pnl_corrections(spark, odd, f"{scratch}/pnl").collect()}
+    t = {n: spark.read.parquet(f"{odd}/{n}.parquet") for n in TABLE_NAMES}
+
+    def scorecard(name):
+        for n, df in t.items():
+            df.write.parquet(f"{scratch}/{name}/{n}.parquet")
+        return {(r.category, r.fiscal_year, m): r[m] for r in categories.category_scorecard(spark, f"{scratch}/{name}").collect()
+                for m in corrections.MEASURES}
+
+    def first(df, keys, order):
+        return df.withColumn("_n", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where("_n = 1").drop("_n")
+    sale_key = ["date", "product_code", "customer_code"]
+    fact = t["fact_sales_monthly"].dropDuplicates([*sale_key, "sold_quantity", "ingested_at"])
+    t["fact_sales_monthly"] = fact
+    once = scorecard("once")
+    full = fact.dropna(subset=sale_key)
+    t["fact_sales_monthly"] = first(full, sale_key, [F.desc("ingested_at"), F.desc_nulls_last("sold_quantity")]).unionByName(
+        fact.where("date is null or product_code is null or customer_code is null"))
+    current = scorecard("current")
+    for name, keys, values in (("gross_price", ["product_code", "fiscal_year"], ["gross_price"]),
+                               ("manufacturing_cost", ["product_code", "cost_year"], ["manufacturing_cost"]),
+                               ("freight_cost", ["market", "fiscal_year"], ["freight_pct", "other_cost_pct"]),
+                               ("pre_invoice_deductions", ["code", "fiscal_year"], ["pre_invoice_discount_pct"]),
+                               ("post_invoice_deductions", ["code", "product_code", "date"], ["discounts_pct", "other_deductions_pct"])):
+        df = t[name].withColumn("code", parse_int_code("customer_code", "bigint")) if "code" in keys else t[name]
+        t[name] = first(df, keys, [F.desc_nulls_last(v) for v in values]).select(t[name].columns)
+    t["dim_customer"], t["dim_product"] = first(t["dim_customer"], ["customer_code"], ["market"]), first(t["dim_product"], ["product_code"], ["category"])
+    corrected = scorecard("corrected")
+    reported = {(r.category, r.fiscal_year, m): r[m] for r in categories.category_scorecard(spark, odd).collect() for m in corrections.MEASURES}
+    assert set(got) == set(reported)
+    for key, r in got.items():
+        steps = [d.get(key, 0.0) for d in (reported, once, current, corrected)]
+        expected = [steps[0], steps[0] - steps[1], steps[1] - steps[2], steps[2] - steps[3], steps[3]]
+        assert [r.reported, r.resent_rows, r.replaced_rows, r.repeated_lookups, r.corrected] == pytest.approx(expected, abs=0.011)
+
+
+def test_outlook_continues_sales_with_the_forecast(spark, scratch):
+    months = [D(2020, 9, 1), D(2020, 10, 1), D(2020, 11, 1)]
+    forecast = [dict(date=m, product_code="P1", customer_code=1, forecast_quantity=q) for m, q in zip([*months, months[2], D(2021, 9, 1)], (9, 9, 5, 5, 9))]
+    tables = rates(years=(2021,), months=months[:1]) | {"fact_sales_monthly": [sale(months[0], 1), sale(months[1], 2), sale(D(2020, 8, 1), 7)],
+                                                        "fact_forecast_monthly": forecast}
+    rows = estimates.fiscal_year_outlook(spark, write_tables(spark, f"{scratch}/t", tables)).orderBy("month").collect()
+    assert [(r.month, r.basis, r.quantity, r.unvalued_rows) for r in rows] == [
+        (months[0], "actual", 1, 0), (months[1], "actual", 2, 1), (months[2], "forecast", 5, 0)]
+    assert [r.net_profit_to_date for r in rows] == pytest.approx([3, 3, 18])       # a unit earns 3
