@@ -8,13 +8,16 @@ the longest common subsequence of item and surrounding words covers ``coverage``
 the item and its rarest words, which carry the answer, are there too.  Small
 rewordings therefore still count.
 
-Items are handled in blocks of ``BLOCK``, so what a task holds stays bounded however
-long the benchmark is.  Null and empty texts and items match nothing.
+Only items of whose rarest words a text holds at least half can match, so the others are
+left out before any vector is built.  Items get one latent space per block of ``BLOCK``;
+every worker holds the models of all blocks, so the benchmark must fit its memory.  Null
+and empty texts and items match nothing.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from functools import reduce
 
 import numpy as np
@@ -89,21 +92,26 @@ def matcher(items: list[tuple[int, list[str]]], place, weight, basis, cosine: fl
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     answers = [sorted(set(words), key=lambda w: (-weight[place[w]], w))[:4] for _, words in items]
     unknown = len(place)
+    asked: dict[str, list[int]] = {}
+    for i, rare in enumerate(answers):
+        for word in rare:
+            asked.setdefault(word, []).append(i)
+    asked_words = frozenset(asked)
 
     def match(text):
         words = words_of(text)
-        if not words:
+        held = Counter(i for word in asked_words.intersection(words) for i in asked[word])
+        possible = np.array(sorted(i for i, n in held.items() if 2 * n >= len(answers[i])), np.int64)
+        if not len(possible):
             return ([],)
         at = np.fromiter((place.get(w, unknown) for w in words), np.int64, len(words))
-        known = np.flatnonzero(at != unknown)
-        if not len(known):
-            return ([],)
         blocks = np.add.reduceat(latent[at], np.arange(0, len(at), STRIDE), axis=0)
         sums = np.vstack([blocks, np.zeros((WINDOW // STRIDE - 1, blocks.shape[1]), np.float32)])
         window = sum(sums[i:i + len(blocks)] for i in range(WINDOW // STRIDE))
         window /= np.maximum(np.linalg.norm(window, axis=1, keepdims=True), 1e-9)
         found = set()
-        for row, item in np.argwhere(window @ vectors.T >= cosine):
+        for row, column in np.argwhere(window @ vectors[possible].T >= cosine):
+            item = possible[column]
             if item in found:
                 continue
             wanted = items[item][1]
