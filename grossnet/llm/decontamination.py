@@ -88,7 +88,11 @@ def matcher(items: list[tuple[int, list[str]]], place, weight, basis, cosine: fl
     """Function from a text to the ids of the items it holds."""
     latent = (basis * weight[:, None]).astype(np.float32)
     latent = np.vstack([latent, np.zeros((1, latent.shape[1]), np.float32)])
-    vectors = np.array([latent[[place[w] for w in words]].sum(axis=0) for _, words in items])
+    # a long item is sought by parts as long as a window, else no window would resemble it
+    parts = [(i, words[at:at + WINDOW]) for i, (_, words) in enumerate(items)
+             for at in range(0, max(1, len(words) - WINDOW // 2), WINDOW)]
+    item_of = np.array([i for i, _ in parts])
+    vectors = np.array([latent[[place[w] for w in words]].sum(axis=0) for _, words in parts])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     answers = [sorted(set(words), key=lambda w: (-weight[place[w]], w))[:4] for _, words in items]
     unknown = len(place)
@@ -101,7 +105,7 @@ def matcher(items: list[tuple[int, list[str]]], place, weight, basis, cosine: fl
     def match(text):
         words = words_of(text)
         held = Counter(i for word in asked_words.intersection(words) for i in asked[word])
-        possible = np.array(sorted(i for i, n in held.items() if 2 * n >= len(answers[i])), np.int64)
+        possible = np.flatnonzero(np.isin(item_of, [i for i, n in held.items() if 2 * n >= len(answers[i])])) if held else []
         if not len(possible):
             return ([],)
         at = np.fromiter((place.get(w, unknown) for w in words), np.int64, len(words))
@@ -111,7 +115,7 @@ def matcher(items: list[tuple[int, list[str]]], place, weight, basis, cosine: fl
         window /= np.maximum(np.linalg.norm(window, axis=1, keepdims=True), 1e-9)
         found = set()
         for row, column in np.argwhere(window @ vectors[possible].T >= cosine):
-            item = possible[column]
+            item = item_of[possible[column]]
             if item in found:
                 continue
             wanted = items[item][1]
