@@ -4,15 +4,17 @@ A document's set holds its distinct word shingles (fewer words than a shingle: t
 whole sequence).  Each of 96 registers keeps the smallest of the set's exponentially
 distributed hashes, truncated to an integer on a logarithmic scale, so registers of
 a union are the maxima of the parts' registers and equal registers signal overlap.
-Bands of five registers give candidates; the share of equal registers estimates the
-likelihood of a link, and only likely pairs are checked on their full sets.
+Bands of five registers give candidates.  The counts of larger, equal and smaller
+registers and both set sizes give the most likely similarity of a pair, and only
+likely pairs are checked on their full sets.
 
 Documents with equal sets form one class, represented by its smallest id.  Within a
-band bucket every class is first compared with the bucket's smallest id.  Classes
-still outside their bucket's main component are then compared with those others that
-can reach the threshold: either both share a shingle that few sets hold, or their
-frequent shingles alone suffice.  Every link fits one of the two, so a large family of
-loose copies loses none and yet never produces all of its pairs.
+band bucket every class is first compared with the bucket's smallest id.  What then
+still lies in different components of a bucket is described by its difference from one
+centre.  Two sets of which one is not linked to the centre can only be linked if their
+differences overlap, and by how much follows from the sizes, so the rarest shared
+differences lead to every missing link.  A large family of loose copies thus loses no
+link and never produces all of its pairs.
 
 Null and empty texts have no shingles and are linked with nothing.  Rows without an
 id are left out of the links; repeated ids count as one document per row.
@@ -22,7 +24,7 @@ from __future__ import annotations
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grossnet.llm.common import WordHashes, read_corpus_table, stored, value_function
@@ -30,7 +32,8 @@ from grossnet.llm.components import connected_components
 
 REGISTERS, ROWS, BANDS = 96, 5, 48
 BASE = 1.001
-RARE = 8            # sets that may hold a rare shingle; any value gives the same links
+SLACK = 0.2         # five standard deviations of the estimated similarity
+SALTS = 16
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, REGISTERS, dtype=np.uint64) | np.uint64(1)
 _BANDS = [np.random.default_rng(i).permutation(REGISTERS)[:ROWS].tolist() for i in range(BANDS)]
 
@@ -76,53 +79,89 @@ def with_sketches(df: DataFrame, text_col: str, words: int) -> DataFrame:
     return df.withColumn("_s", udf(F.col(text_col))).select("id", "_s.*")
 
 
-def with_sets(texts: DataFrame, ids: DataFrame, text_col: str, words: int) -> DataFrame:
-    """(columns of ``ids``, s) with the shingle set of each text whose id is in ``ids``."""
+def shingle_sets(texts: DataFrame, ids: DataFrame, text_col: str, words: int) -> DataFrame:
+    """(id, s) with the shingle set of each text whose id is in ``ids``, a written table:
+    its known size lets Spark send a short list to the texts instead of moving these."""
     def make():
         hashes = WordHashes()
         return lambda text: (shingle_hashes(text, words, hashes).view(np.int64),)
 
     return texts.join(ids, "id").withColumn("_s", value_function(make, "s array<bigint>")(F.col(text_col))) \
-        .select(*ids.columns, "_s.s")
+        .select("id", "_s.s")
 
 
-def verified(pairs: DataFrame, texts: DataFrame, text_col: str, words: int, percent: int) -> DataFrame:
+def likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose most likely similarity comes near ``percent``."""
+    sketched = pairs.join(sketches.select(F.col("id").alias("b"), F.col("registers").alias("rb"), F.col("n").alias("nb")), "b") \
+        .join(sketches.select(F.col("id").alias("a"), F.col("registers").alias("ra"), F.col("n").alias("na")), "a")
+    def registers_where(test):
+        return F.size(F.filter(F.zip_with("ra", "rb", test), lambda holds: holds))
+
+    counted = sketched.select("a", "b", (F.col("na") / (F.col("na") + F.col("nb"))).alias("u"),
+                              registers_where(lambda x, y: x > y).alias("more"),
+                              registers_where(lambda x, y: x == y).alias("same"),
+                              registers_where(lambda x, y: x < y).alias("less"))
+    # registers are larger, smaller or equal with the chances u - v*j, v - u*j and j;
+    # the likelihood's derivative vanishes at the smaller root of a quadratic in j
+    u, v = F.col("u"), 1 - F.col("u")
+    p, q = u * u * (F.col("same") + F.col("less")), v * v * (F.col("same") + F.col("more"))
+    root = F.sqrt((p - q) * (p - q) + 4 * u * u * v * v * F.col("more") * F.col("less"))
+    return counted.where((p + q - root) / (2 * REGISTERS * u * v) >= percent / 100 - SLACK).select("a", "b")
+
+
+def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets have a similarity of ``percent`` or more."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stored(with_sets(texts, ids, text_col, words), "shingles")
     joined = pairs.join(sets.select(F.col("id").alias("b"), F.col("s").alias("t")), "b").join(
         sets.select(F.col("id").alias("a"), "s"), "a")
     common = F.size(F.array_intersect("s", "t"))
     return joined.where(100 * common >= percent * (F.size("s") + F.size("t") - common)).select("a", "b")
 
 
-def open_pairs(placed: DataFrame, texts: DataFrame, text_col: str, words: int, percent: int) -> DataFrame:
-    """Pairs (a, b) of different components that can still be linked, from rows (band,
-    id, component, main) of buckets with their main component."""
-    unsettled = placed.where("component <> main").select("band").distinct()
-    placed = stored(placed.join(unsettled, "band"), "unsettled")
-    sets = stored(with_sets(texts, placed.select("id", "component").distinct(), text_col, words), "shingles")
-    shingles = sets.select("id", "component", F.explode("s").alias("s"))
-    holders = shingles.groupBy("s").agg(F.count("*").alias("n"), F.min("component").alias("low"),
-                                        F.max("component").alias("high")).where(F.col("n") <= RARE)
-    rare = stored(shingles.join(holders, "s").select("s", "id", "component", (F.col("low") < F.col("high")).alias("mixed")),
-                  "rare-shingles")
-
-    one = rare.where("mixed").select("s", F.col("id").alias("a"), F.col("component").alias("ca"))
-    sharing = one.join(one.toDF("s", "b", "cb"), "s").where("a < b and ca <> cb").select("a", "b").distinct()
-
-    def reaches(common, total):
-        return 100 * common >= percent * (total - common)
-
-    sizes = sets.select("id", F.size("s").alias("n")).join(rare.groupBy("id").agg(F.count("*").alias("r")), "id", "left") \
-        .select("id", "n", (F.col("n") - F.coalesce("r", F.lit(0))).alias("f")).where(reaches(F.col("f"), F.col("n") + F.col("f")))
-    able = stored(placed.join(sizes, "id"), "able")
-    outside = able.where("component <> main").select("band", F.col("id").alias("x"), F.col("component").alias("cx"),
-                                                     F.col("n").alias("nx"), F.col("f").alias("fx"))
-    frequent = outside.join(able, "band").where(
-        (F.col("cx") != F.col("component")) & reaches(F.least("f", "fx"), F.col("n") + F.col("nx"))) \
-        .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b"))
-    return sharing.union(frequent).distinct()
+def differences(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """How the sets in buckets of several components differ from a centre, the first id of
+    the bucket's largest component.  ``placed`` has rows (band, id, component)."""
+    largest = placed.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band") \
+        .agg(F.max_by("component", F.struct("n", "component")).alias("centre"), F.count("*").alias("parts")) \
+        .where("parts > 1")
+    members = placed.join(largest, "band").where("id <> centre").select("centre", "id", "component").distinct() \
+        .withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)))
+    # a centre may have very many members: each salt brings its own copy of the centre's set
+    centres = largest.select("centre").distinct().join(sets.toDF("centre", "t"), "centre") \
+        .withColumn("salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SALTS - 1).cast("bigint"))))
+    return members.join(sets, "id").join(centres, ["centre", "salt"]) \
+        .select("centre", "id", "component", F.size("s").alias("n"), F.size("t").alias("m"),
+                F.concat(F.array_except("s", "t"), F.array_except("t", "s")).alias("delta")) \
+        .withColumn("d", F.size("delta")) \
+        .withColumn("linked", (100 + percent) * F.col("d") <= (100 - percent) * (F.col("n") + F.col("m")))
+
+
+def open_pairs(deltas: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that can still be linked.
+
+    Sets x and y are linked if they differ in at most (100 - percent) / (100 + percent) of
+    their summed sizes, and they differ in d(x) + d(y) - 2 * overlap shingles.  With shingles
+    in order of their holders, the rarest one shared leaves room for an overlap of ``r``, the
+    number of shingles from there on, in either set.
+    """
+    many, few = 100 + percent, 100 - percent
+    rows = deltas.withColumn("component", F.when(F.col("linked"), F.col("centre")).otherwise(F.col("component"))) \
+        .withColumn("v", F.explode("delta")).drop("delta")
+    holders = rows.groupBy("centre", "v").agg(F.count("*").alias("holders"), F.min("component").alias("low"),
+                                              F.max("component").alias("high")).where("low < high")
+    ranked = rows.join(holders.drop("low", "high"), ["centre", "v"]).withColumn(
+        "r", F.row_number().over(Window.partitionBy("centre", "id").orderBy(F.desc("holders"), "v")))
+    spare = many * (F.col("d") - 2 * F.col("r"))
+    # enough room for a partner that is not linked to the centre, and for any partner
+    ranked = stored(ranked.withColumn("far", spare < few * (F.col("n") - F.col("m")))
+                    .where(F.col("far") | ~F.col("linked") & (spare <= few * (F.col("n") + F.col("m")))), "differences")
+    x = ranked.where("not linked").select(
+        "centre", "v", F.explode(F.when(F.col("far"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))).alias("near"),
+        F.col("id").alias("x"), F.col("component").alias("cx"), F.col("n").alias("nx"), F.col("d").alias("dx"), F.col("r").alias("rx"))
+    y = ranked.where("far").select("centre", "v", F.col("linked").alias("near"), "id", "component", "n", "d", "r")
+    reaches = many * (F.col("dx") + F.col("d") - 2 * F.least("rx", "r")) <= few * (F.col("nx") + F.col("n"))
+    return x.join(y, ["centre", "v", "near"]).where((F.col("cx") != F.col("component")) & reaches
+                                                    & (F.col("near") | (F.col("x") < F.col("id")))) \
+        .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
 
 
 def near_duplicate_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -131,29 +170,28 @@ def near_duplicate_groups(df: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sketches = stored(with_sketches(texts, "text", words), "sketches")
     usable = sketches.where("n_shingles > 0 and id is not null")
-    classes = stored(usable.groupBy("digest").agg(F.min("id").alias("rep"), F.first("registers").alias("registers")),
-                     "classes")
-    reps = classes.select(F.col("rep").alias("id"), "registers").dropDuplicates(["id"])
+    classes = stored(usable.groupBy("digest").agg(F.min("id").alias("rep"), F.first("registers").alias("registers"),
+                                                  F.first("n_shingles").alias("n")), "classes")
+    reps = classes.select(F.col("rep").alias("id"), "registers", "n").dropDuplicates(["id"])
     bands = F.array(*[F.xxhash64(F.lit(i), *[F.col("registers")[r] for r in band]) for i, band in enumerate(_BANDS)])
     buckets = reps.select("id", F.explode(bands).alias("band"))
-    shared = buckets.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    members = stored(buckets.join(shared.drop("n"), "band"), "buckets")
-
-    def likely(pairs: DataFrame) -> DataFrame:
-        sketched = pairs.join(reps.select(F.col("id").alias("b"), F.col("registers").alias("rb")), "b").join(
-            reps.select(F.col("id").alias("a"), F.col("registers").alias("ra")), "a")
-        equal = F.size(F.filter(F.zip_with("ra", "rb", lambda x, y: x == y), lambda same: same))
-        return stored(sketched.where(equal >= REGISTERS * (percent / 100 - 0.2)).select("a", "b"), "pairs")
-
-    stars = likely(members.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct())
-    links = stored(verified(stars, texts, "text", words, percent), "links")
+    shared = buckets.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("size")).where("size > 1")
+    members = stored(buckets.join(shared, "band"), "buckets")
+
+    stars = members.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    stars = stored(likely(stars, reps, percent), "pairs")
+    # a bucket of two is settled by its one pair
+    wanted = stars.select(F.explode(F.array("a", "b")).alias("id")).union(members.where("size > 2").select("id"))
+    sets = stored(shingle_sets(texts, stored(wanted.distinct(), "wanted"), "text", words), "shingles")
+    links = stored(verified(stars, sets, percent), "links")
     parts = connected_components(links)
 
-    placed = members.join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    main = placed.where("id = first").select("band", F.col("component").alias("main"))
-    rest = open_pairs(placed.select("band", "id", "component").join(main, "band"), texts, "text", words, percent)
-    rest = likely(rest.join(stars, ["a", "b"], "left_anti"))
-    parts = connected_components(links.union(verified(rest, texts, "text", words, percent)))
+    placed = members.where("size > 2").join(parts, "id", "left") \
+        .select("band", "id", F.coalesce("component", "id").alias("component"))
+    deltas = stored(differences(placed, sets, percent), "deltas")
+    rest = stored(likely(open_pairs(deltas, percent), reps, percent), "pairs")
+    near = deltas.where("linked and component <> centre").select("centre", "id")
+    parts = connected_components(links.union(near).union(verified(rest, sets, percent)))
 
     # the class's smallest id stands for it; an id with several rows joins their classes
     named = classes.join(parts, classes["rep"] == parts["id"], "left") \
