@@ -25,8 +25,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    dropped = near_duplicates.near_duplicate_groups(docs).where("not kept").select(F.col("id").alias("doc_id"))
+    """One document of each group of near copies; null and empty texts stay.  The ids to
+    drop are written first, so a short list is sent to the documents instead of moving these."""
+    dropped = stored(near_duplicates.near_duplicate_groups(docs).where("not kept")
+                     .select(F.col("id").alias("doc_id")), "near-copies")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
