@@ -91,7 +91,12 @@ def shingle_sets(texts: DataFrame, ids: DataFrame, text_col: str, words: int) ->
 
 
 def likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose most likely similarity comes near ``percent``."""
+    """The pairs (a, b) whose most likely similarity comes near ``percent``.
+
+    Spark counts an array as one element when it estimates sizes, so the sketches of all
+    texts can look small enough to broadcast; the hint keeps them out of the driver.
+    """
+    sketches = sketches.hint("merge")
     sketched = pairs.join(sketches.select(F.col("id").alias("b"), F.col("registers").alias("rb"), F.col("n").alias("nb")), "b") \
         .join(sketches.select(F.col("id").alias("a"), F.col("registers").alias("ra"), F.col("n").alias("na")), "a")
     def registers_where(test):
@@ -148,7 +153,7 @@ def open_pairs(deltas: DataFrame, percent: int) -> DataFrame:
         .withColumn("v", F.explode("delta")).drop("delta")
     holders = rows.groupBy("centre", "v").agg(F.count("*").alias("holders"), F.min("component").alias("low"),
                                               F.max("component").alias("high")).where("low < high")
-    ranked = rows.join(holders.drop("low", "high"), ["centre", "v"]).withColumn(
+    ranked = rows.join(holders.drop("low", "high").hint("merge"), ["centre", "v"]).withColumn(
         "r", F.row_number().over(Window.partitionBy("centre", "id").orderBy(F.desc("holders"), "v")))
     spare = many * (F.col("d") - 2 * F.col("r"))
     # enough room for a partner that is not linked to the centre, and for any partner
@@ -176,7 +181,8 @@ def near_duplicate_groups(df: DataFrame, id_col: str = "doc_id", text_col: str =
     bands = F.array(*[F.xxhash64(F.lit(i), *[F.col("registers")[r] for r in band]) for i, band in enumerate(_BANDS)])
     buckets = reps.select("id", F.explode(bands).alias("band"))
     shared = buckets.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("size")).where("size > 1")
-    members = stored(buckets.join(shared, "band"), "buckets")
+    # every text has a row per band, which the estimated size leaves out: not to be broadcast
+    members = stored(buckets.join(shared.hint("merge"), "band"), "buckets")
 
     stars = members.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
     stars = stored(likely(stars, reps, percent), "pairs")
