@@ -4,14 +4,18 @@ partition from holding the hot key's rows while leaving the result unchanged."""
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from grossnet.operators.pnl import pnl_rows, sales_rows
+from grossnet.plans.pnl_jobs import missed_lookups
 from grossnet.sources.schemas import RAW_SCHEMAS
+from tests.conftest import write_tables
 
 HOT = 1000000000
 
@@ -71,3 +75,13 @@ def test_salting_splits_the_hot_key(spark, no_broadcast):
     # salt it is spread over several
     assert _largest_partition_share(plain) > 0.3
     assert _largest_partition_share(salted) < 0.2
+
+
+def _plan(df) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as out:
+        df.explain()
+    return out.getvalue()
+
+
+def test_match_counts_are_joined_without_repeats(spark, scratch):
+    assert "explode" not in _plan(missed_lookups(spark, write_tables(spark, scratch, {})))
