@@ -128,10 +128,10 @@ def pnl_rows(sales: DataFrame, gross_price: DataFrame, pre: DataFrame,
     """Sales rows (with fiscal_year) enriched with the full P&L.
 
     ``keep`` lists extra intermediate columns to retain (e.g. the matched unit
-    manufacturing cost or the market).  The per-product, per-customer and
-    per-market lookups are salted over ``buckets`` so that a key holding a large
-    share of the sales rows is split across tasks when the lookup is not
-    broadcast; the post-invoice join is on the full sale key and needs no salt.
+    manufacturing cost or the market).  With ``buckets`` above 1 the per-product,
+    per-customer and per-market lookups are salted, so that a key holding a large
+    share of the sales rows is split across tasks without adaptive execution; the
+    post-invoice join is on the full sale key and needs no salt.
     """
     return pnl_from_lookups(sales, rate_lookups(gross_price, pre, post, cost, dim_customer, freight),
                             keep, buckets)

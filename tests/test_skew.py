@@ -12,6 +12,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from grossnet.operators.joins import spread_left_join
 from grossnet.operators.pnl import pnl_rows, sales_rows
 from grossnet.plans.pnl_jobs import missed_lookups
 from grossnet.sources.schemas import RAW_SCHEMAS
@@ -83,5 +84,19 @@ def _plan(df) -> str:
     return out.getvalue()
 
 
+def test_lookups_are_repeated_on_request_only(spark):
+    # a repeated lookup looks as small as before to Spark and would be broadcast with all its repeats
+    fact, *lookups = _tables(spark)
+    assert "explode" not in _plan(pnl_rows(sales_rows(fact), *lookups))
+    assert "explode" in _plan(pnl_rows(sales_rows(fact), *lookups, buckets=8))
+
+
+def test_repeated_lookups_are_not_broadcast(spark):
+    left = spark.range(100).select("id", (F.col("id") % 3).alias("k"))
+    right = spark.range(3).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
+    assert "BroadcastHashJoin" in _plan(spread_left_join(left, right, ["k"], ["id"]))
+    assert "BroadcastHashJoin" not in _plan(spread_left_join(left, right, ["k"], ["id"], buckets=4))
+
+
 def test_match_counts_are_joined_without_repeats(spark, scratch):
     assert "explode" not in _plan(missed_lookups(spark, write_tables(spark, scratch, {})))
