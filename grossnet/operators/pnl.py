@@ -14,10 +14,10 @@ multiplies it (plain SQL semantics, null keys never match).
 
 Physical plan: post-invoice deductions have the grain of the sales fact, so
 that join is a shuffled sort-merge join and is done first, while the sales rows
-are still narrow.  The other lookups are small per-product / per-customer /
-per-market tables; the join strategy is left to Spark so that AQE broadcasts
-them when their measured size is under the threshold and falls back to a
-shuffle otherwise.  AQE's skew handling splits the partitions of the key
+are still narrow.  Rates per customer or product and year grow with the business
+and are joined by sorting as well, so that they never pass through the driver;
+price and unit cost share one shuffle.  Customers' markets and freight are left to
+Spark, which broadcasts them when they are small.  AQE's skew handling splits the partitions of the key
 account that holds a large share of sales rows.
 """
 
@@ -29,11 +29,14 @@ from pyspark.sql import functions as F
 from grossnet.functions.codes import parse_int_code
 from grossnet.functions.fiscal import fiscal_year
 from grossnet.functions.numeric import percent_of
-from grossnet.operators.joins import (DEFAULT_BUCKETS, SALT, add_salt, salted_left_join,
+from grossnet.operators.joins import (DEFAULT_BUCKETS, SALT, add_salt, never_broadcast, salted_left_join,
                                       spread_left_join)
 
 SALE_KEY = ["date", "product_code", "customer_code"]
 
+# lookups with a row per product or customer and year
+GROWING = ["price", "unit_cost", "pre_invoice"]
+
 PNL_COLUMNS = ["date", "fiscal_year", "product_code", "customer_code",
                "sold_quantity", "gross_sales", "net_invoice_sales", "net_sales",
                "cost_of_goods", "gross_margin_pct", "net_profit"]
@@ -105,7 +108,7 @@ def gross_sales_expr() -> Column:
 
 def with_gross_sales(sales: DataFrame, gross_price: DataFrame) -> DataFrame:
     """Left join to the price list; gross_sales = unit price x sold quantity."""
-    joined = spread_left_join(sales, price_lookup(gross_price), ["product_code", "fiscal_year"],
+    joined = spread_left_join(sales, never_broadcast(price_lookup(gross_price)), ["product_code", "fiscal_year"],
                               ["customer_code", "date"])
     return joined.withColumn("gross_sales", gross_sales_expr()).drop("gross_price")
 
@@ -141,13 +144,15 @@ def pnl_from_lookups(sales: DataFrame, lookups: dict[str, tuple[DataFrame, list[
                      keep: list[str] | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """``pnl_rows`` over lookups as ``rate_lookups`` returns them."""
     lookups = dict(lookups)
-    joined = sales.join(lookups.pop("post_invoice")[0], SALE_KEY, "left")
+    joined = sales.join(never_broadcast(lookups.pop("post_invoice")[0]), SALE_KEY, "left")
     # one salt per sales row, from the whole sale key: it spreads a hot product,
     # customer or market alike.  Price and unit cost share a key and stand side by
     # side, so the second reuses the first one's shuffle
     if buckets > 1:
         joined = add_salt(joined, SALE_KEY, buckets)
-    for lookup, keys in lookups.values():
+    for name, (lookup, keys) in lookups.items():
+        if name in GROWING:
+            lookup = never_broadcast(lookup)
         joined = salted_left_join(joined, lookup, keys, buckets) if buckets > 1 else joined.join(lookup, keys, "left")
     joined = joined.drop(SALT)
     gross = gross_sales_expr()
@@ -207,9 +212,9 @@ def sales_pnl_decimal(fact_sales: DataFrame, gross_price: DataFrame,
     post_l = post.select(customer_code_of(post).alias("customer_code"),
                          "product_code", "date", "discounts_pct", "other_deductions_pct")
     rows = (sales_rows(fact_sales)
-            .join(post_l, SALE_KEY, "left")
-            .join(price, ["product_code", "fiscal_year"], "left")
-            .join(pre_l, ["customer_code", "fiscal_year"], "left"))
+            .join(never_broadcast(post_l), SALE_KEY, "left")
+            .join(never_broadcast(price), ["product_code", "fiscal_year"], "left")
+            .join(never_broadcast(pre_l), ["customer_code", "fiscal_year"], "left"))
     for name, amount in decimal_amounts().items():
         rows = rows.withColumn(name, amount)
     return rows.select("date", "fiscal_year", "product_code", "customer_code",
@@ -231,7 +236,7 @@ def update_from_join(df: DataFrame, lookup: DataFrame, keys: list[str], values:
     (see ``best_rows``).  Rows without a match get null, whatever was stored before.
     The result is a new DataFrame to be written as a new table version.
     """
-    joined = spread_left_join(df, best_rows(lookup, keys, values), keys, SALE_KEY)
+    joined = spread_left_join(df, never_broadcast(best_rows(lookup, keys, values)), keys, SALE_KEY)
     columns = df.columns + ([column] if column not in df.columns else [])
     return joined.withColumn(column, amount).select(*columns)
 

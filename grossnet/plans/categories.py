@@ -16,6 +16,7 @@ from grossnet.functions.numeric import (millions, percent_of, round_half_even,
                                         zero_if_invalid)
 from grossnet.operators.grid import fill_grid, year_grid
 from grossnet.operators.grouping import ordered_concat
+from grossnet.operators.joins import never_broadcast
 from grossnet.operators.ranking import dense_rank_desc, global_top_n, top_n_per_group
 from grossnet.operators.pnl import unit_cost_lookup
 from grossnet.operators.stats import correlation_matrix, pearson_correlation
@@ -47,7 +48,7 @@ def _dense_category_totals(rows: DataFrame, dim_product: DataFrame, measure: str
 
 
 def revenue_by_category_of(t: TableSet) -> DataFrame:
-    rows = with_category(gross_rows_of(t), t["dim_product"])
+    rows = with_category(gross_rows_of(t, ()), t["dim_product"])
     return _dense_category_totals(rows, t["dim_product"], "gross_sales",
                                   "gross_sales_millions")
 
@@ -134,7 +135,7 @@ def category_pnl_units(t: TableSet, year: int | None = None) -> DataFrame:
 
 def category_sums(t: TableSet, totals: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """``PNL_TOTALS`` per category, fiscal year and ``by`` from totals per product."""
-    rows = totals.join(unit_cost_lookup(t["manufacturing_cost"]), ["product_code", "fiscal_year"], "left") \
+    rows = totals.join(never_broadcast(unit_cost_lookup(t["manufacturing_cost"])), ["product_code", "fiscal_year"], "left") \
         .withColumn("manufacturing_cost", F.col("manufacturing_cost") * F.col("rows"))
     rows = with_category(rows, t["dim_product"])
     rows = rows.where(F.col("category").isNotNull() & F.col("fiscal_year").isNotNull())
@@ -283,7 +284,7 @@ def category_scorecard(spark: SparkSession, root: str,
 def category_yoy_growth(spark: SparkSession, root: str) -> DataFrame:
     """Year-over-year gross sales growth per category over the dense year grid."""
     t = tables(spark, root)
-    rows = with_category(gross_rows_of(t), t["dim_product"])
+    rows = with_category(gross_rows_of(t, ()), t["dim_product"])
     rows = rows.where(F.col("category").isNotNull() & F.col("fiscal_year").isNotNull())
     totals = materialize(rows.groupBy("fiscal_year", "category")
                          .agg(F.sum("gross_sales").alias("gross_sales")))
@@ -378,7 +379,7 @@ def sales_anomalies(spark: SparkSession, root: str, k: float = 3.0) -> DataFrame
 def top_products_per_category(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """The n products with the highest total gross sales in each category."""
     t = tables(spark, root)
-    rows = _category_rows_all(t).where(F.col("category").isNotNull())
+    rows = with_category(gross_rows_of(t, ()), t["dim_product"]).where(F.col("category").isNotNull())
     totals = rows.groupBy("category", "product_code").agg(sum0("gross_sales"))
     top = top_n_per_group(totals, ["category"],
                           [F.col("gross_sales").desc(), F.col("product_code").asc()], n)

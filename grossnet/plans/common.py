@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grossnet.operators import pnl as P
-from grossnet.operators.joins import spread_left_join
+from grossnet.operators.joins import never_broadcast, spread_left_join
 from grossnet.session import shared_work_dir
 from grossnet.sources.tables import TableSet
 
@@ -24,13 +24,14 @@ def pnl_of(t: TableSet, extra: list[str] | None = None,
                        extra=extra, keep=keep)
 
 
-def gross_rows_of(t: TableSet) -> DataFrame:
-    """Units and gross sales per product and month (price lookup alone).
+def gross_rows_of(t: TableSet, by: tuple[str, ...] = ("date",)) -> DataFrame:
+    """Units and gross sales per product, fiscal year and ``by`` (price lookup alone).
+    Without the month there is a twelfth of the rows.
 
     Quantities are summed before the price is joined, so the raw sales rows are never
     shuffled; repeated prices still multiply their product's rows.
     """
-    units = (P.sales_rows(t["fact_sales_monthly"]).groupBy("product_code", "date", "fiscal_year")
+    units = (P.sales_rows(t["fact_sales_monthly"]).groupBy("product_code", *by, "fiscal_year")
              .agg(F.sum("sold_quantity").alias("sold_quantity")))
     return P.with_gross_sales(units, t["gross_price"])
 
@@ -44,7 +45,7 @@ def pnl_totals(rows: DataFrame, by: list[str], measures: list[str]) -> DataFrame
 
 def with_category(df: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Left join to the product dimension's category; repeated codes multiply rows."""
-    return spread_left_join(df, dim_product.select("product_code", "category"),
+    return spread_left_join(df, never_broadcast(dim_product.select("product_code", "category")),
                             ["product_code"], ["customer_code", "date"])
 
 

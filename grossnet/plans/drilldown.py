@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grossnet.functions.numeric import percent_of, zero_if_invalid
+from grossnet.operators.joins import never_broadcast
 from grossnet.plans.categories import PNL_TOTALS, category_sums, scorecard_of
 from grossnet.plans.common import materialize, pnl_of, pnl_totals, sum0, tables, with_category
 from grossnet.session import new_run_dir
@@ -25,7 +26,7 @@ def pnl_drilldown(spark: SparkSession, root: str) -> DataFrame:
     """
     t = tables(spark, root)
     totals = pnl_totals(pnl_of(t).where(F.col("fiscal_year").isNotNull()), ["fiscal_year", "product_code", "customer_code"], MEASURES)
-    named = (totals.join(t["dim_product"].select("product_code", *PRODUCT_LEVELS), "product_code", "left")
+    named = (totals.join(never_broadcast(t["dim_product"].select("product_code", *PRODUCT_LEVELS)), "product_code", "left")
              .join(t["dim_customer"].select("customer_code", "market"), "customer_code", "left")
              .join(t["dim_market"].select("market", "sub_zone", "region"), "market", "left"))
     finest = named.groupBy("fiscal_year", *MARKET_LEVELS, *PRODUCT_LEVELS, "customer_code").agg(*[F.sum(m).alias(m) for m in MEASURES])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grossnet.functions.numeric import percent_of
+from grossnet.operators.joins import never_broadcast
 from grossnet.operators.pnl import sales_rows
 from grossnet.operators.stats import pearson
 from grossnet.plans.common import gross_rows_of, materialize, pnl_of, pnl_totals, sum0, tables
@@ -42,7 +43,7 @@ def sales_change_drivers(spark: SparkSession, root: str) -> DataFrame:
         F.when(kept, (units - before) * price_before).alias("volume_effect"),
         F.when(kept, (price - price_before) * units).alias("price_effect"),
         F.when(~kept, F.col("gross_sales") - F.col("previous_gross_sales")).alias("assortment_effect"))
-    named = effects.join(t["dim_product"].select("product_code", "category"), "product_code", "left")
+    named = effects.join(never_broadcast(t["dim_product"].select("product_code", "category")), "product_code", "left")
     return named.groupBy("category", "month").agg(*[sum0(m) for m in (
         "gross_sales", "previous_gross_sales", "volume_effect", "price_effect", "assortment_effect")])
 
@@ -57,7 +58,7 @@ def cost_change_response(spark: SparkSession, root: str) -> DataFrame:
                         ["gross_sales", "net_sales", "net_profit"])
     costs = t["manufacturing_cost"].groupBy("product_code", F.col("cost_year").alias("fiscal_year")).agg(
         F.avg(F.col("manufacturing_cost").cast("double")).alias("cost"))
-    years = materialize(totals.join(complete, "fiscal_year", "left_semi").join(costs, ["product_code", "fiscal_year"])
+    years = materialize(totals.join(complete, "fiscal_year", "left_semi").join(never_broadcast(costs), ["product_code", "fiscal_year"])
                         .where("cost > 0 and gross_sales > 0 and net_sales > 0")
                         .select("product_code", "fiscal_year", "cost", "gross_sales",
                                 percent_of("net_profit", "net_sales").alias("margin")))
@@ -67,7 +68,7 @@ def cost_change_response(spark: SparkSession, root: str) -> DataFrame:
         "product_code", percent_of(F.col("cost") - F.col("cost_before"), "cost_before").alias("cost_change"),
         percent_of(F.col("gross_sales") - F.col("sales_before"), "sales_before").alias("sales_change"),
         (F.col("margin") - F.col("margin_before")).alias("margin_change"))
-    named = pairs.join(t["dim_product"].select("product_code", "category"), "product_code")
+    named = pairs.join(never_broadcast(t["dim_product"].select("product_code", "category")), "product_code")
     cost = F.col("cost_change")
 
     def mean(change: str, where):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from grossnet.functions.codes import parse_int_code
 from grossnet.operators import pnl as P
+from grossnet.operators.joins import never_broadcast
 from grossnet.plans.common import pnl_of, sum0, tables
 from grossnet.sources.tables import TableSet
 
@@ -68,13 +69,13 @@ def _with_match_counts(t: TableSet) -> DataFrame:
     """
     rows, lookups = P.sales_rows(t["fact_sales_monthly"]), _lookup_keys(t)
     # as in the P&L: the deductions are as long as the sales and are joined first, on the
-    # whole sale key, while the rows are narrow
-    for name in sorted(lookups, key=lambda n: n != "post_invoice"):
+    # whole sale key, while the rows are narrow; then lookups with equal keys share a shuffle
+    for name in ["post_invoice", "pre_invoice", "freight", "price", "unit_cost", "customer"]:
         lookup, keys = lookups[name]
         counts = (lookup.where(reduce(lambda a, b: a & b,
                                       [F.col(k).isNotNull() for k in keys]))
                   .groupBy(*keys).agg(F.count("*").alias(f"m_{name}")))
-        rows = rows.join(counts, keys, "left")
+        rows = rows.join(counts if name == "customer" else never_broadcast(counts), keys, "left")
     return rows.select("fiscal_year", *[F.coalesce(F.col(f"m_{n}"), F.lit(0)).alias(f"m_{n}")
                                         for n in LOOKUPS])
 

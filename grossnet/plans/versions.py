@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from grossnet.functions.fiscal import arrived_within, month_close, whole_days_between
 from grossnet.functions.numeric import percent_of
+from grossnet.operators.joins import never_broadcast
 from grossnet.operators.pnl import SALE_KEY, price_lookup, sales_rows
 from grossnet.plans.common import tables, with_category
 
@@ -73,8 +74,10 @@ def late_arrival_impact(spark: SparkSession, root: str, days: int = 30) -> DataF
             F.count_if(late).alias("late_versions"))
     # a key counts once per category, however many price or product rows match
     categories = t["dim_product"].select("product_code", "category").distinct()
-    counted = units.join(categories, "product_code", "left").groupBy("fiscal_year", "category").agg(F.sum("late_versions").alias("late_versions"))
-    priced = with_category(units.join(price_lookup(t["gross_price"]), ["product_code", "fiscal_year"], "left"), t["dim_product"])
+    counted = units.join(never_broadcast(categories), "product_code", "left").groupBy("fiscal_year", "category") \
+        .agg(F.sum("late_versions").alias("late_versions"))
+    prices = never_broadcast(price_lookup(t["gross_price"]))
+    priced = with_category(units.join(prices, ["product_code", "fiscal_year"], "left"), t["dim_product"])
     sums = priced.where(F.col("category").isNotNull() & F.col("fiscal_year").isNotNull()).groupBy("fiscal_year", "category").agg(
         *[F.sum(F.col(v) * F.col("gross_price")).alias(f"{v}_gross_sales") for v in ("final", "reported")])
     both = sums.join(counted, ["fiscal_year", "category"], "left")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from grossnet.operators.joins import spread_left_join
 from grossnet.operators.pnl import pnl_rows, sales_rows
-from grossnet.plans.pnl_jobs import missed_lookups
+from grossnet.plans import categories
+from grossnet.plans.pnl_jobs import missed_lookups, multiplied_sales_rows
 from grossnet.sources.schemas import RAW_SCHEMAS
 from tests.conftest import write_tables
 
@@ -100,3 +101,13 @@ def test_repeated_lookups_are_not_broadcast(spark):
 
 def test_match_counts_are_joined_without_repeats(spark, scratch):
     assert "explode" not in _plan(missed_lookups(spark, write_tables(spark, scratch, {})))
+
+
+@pytest.mark.parametrize("job", [categories.category_pnl, categories.top_categories_by_revenue, multiplied_sales_rows])
+def test_rates_and_products_stay_out_of_the_driver(spark, scratch, job, monkeypatch):
+    # without rows every lookup looks small enough to broadcast
+    monkeypatch.setattr(categories, "materialize", lambda df: df)
+    plan = _plan(job(spark, write_tables(spark, scratch, {})))
+    joins = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    assert "SortMergeJoin" in plan
+    assert not [line for line in joins if "product_code" in line or "customer_code" in line and "fiscal_year" in line]
