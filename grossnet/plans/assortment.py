@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grossnet.functions.fiscal import fiscal_year
-from grossnet.operators.joins import spread_left_join
+from grossnet.operators.joins import never_broadcast, spread_left_join
 from grossnet.operators.pnl import best_rows, price_lookup
 from grossnet.operators.ranking import rank_in_groups, running_sum
 from grossnet.plans.common import tables
@@ -24,7 +24,7 @@ def recent_sales(t: TableSet, by: list[str]) -> DataFrame:
     versions = current_versions(fact.where(F.col("date") >= F.lit(latest)))
     units = versions.groupBy(*by, F.trunc("date", "month").alias("month")).agg(F.sum("sold_quantity").alias("units"))
     prices = best_rows(price_lookup(t["gross_price"]), ["product_code", "fiscal_year"], ["gross_price"])
-    return spread_left_join(units.withColumn("fiscal_year", fiscal_year("month")), prices, ["product_code", "fiscal_year"], by) \
+    return spread_left_join(units.withColumn("fiscal_year", fiscal_year("month")), never_broadcast(prices), ["product_code", "fiscal_year"], by) \
         .withColumn("gross_sales", F.col("units") * F.col("gross_price")).select(*by, "month", "units", "gross_sales")
 
 
@@ -66,9 +66,9 @@ def assortment_gaps(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
         F.count("*").alias("peers"), F.round(F.percentile("gross_sales", 0.5), 2).alias("typical_gross_sales"))
     ranked = rank_in_groups(products, ["region"], [F.col("peers").desc(), F.col("typical_gross_sales").desc_nulls_last(),
                                                    F.col("product_code").asc()], "rank")
-    own = spread_left_join(bought, ranked.select("region", "product_code", "rank"), ["region", "product_code"], ["customer_code"])
+    own = spread_left_join(bought, never_broadcast(ranked.select("region", "product_code", "rank")), ["region", "product_code"], ["customer_code"])
     ranks = own.groupBy("customer_code", "region").agg(F.collect_list("rank").alias("ranks"))
     missing = F.slice(F.array_except(F.sequence(F.lit(1), F.size("ranks") + n), "ranks"), 1, n)
     gaps = ranks.select("customer_code", "region", F.posexplode(missing).alias("position", "rank"))
-    return spread_left_join(gaps, ranked, ["region", "rank"], ["customer_code"]).where("product_code is not null").select(
+    return spread_left_join(gaps, never_broadcast(ranked), ["region", "rank"], ["customer_code"]).where("product_code is not null").select(
         "customer_code", (F.col("position") + 1).alias("position"), "product_code", "peers", "typical_gross_sales")
