@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grossnet.operators import pnl as P
+from grossnet.operators.joins import never_broadcast
 from grossnet.plans.common import materialize, tables, with_category
 from grossnet.plans.versions import winner_struct
 from grossnet.session import new_run_dir
@@ -49,7 +50,7 @@ def pnl_corrections(spark: SparkSession, root: str, output_path: str | None = No
     totals = rows.groupBy("product_code", "fiscal_year").agg(
         *[F.sum(F.col(m) * weight).alias(f"{m}_{step}") for step, weight in weights.items() for m in MEASURES])
     # the reports join the unit cost once more, which repeats rows like any other lookup
-    totals = totals.join(P.unit_cost_lookup(t["manufacturing_cost"]), ["product_code", "fiscal_year"], "left")
+    totals = totals.join(never_broadcast(P.unit_cost_lookup(t["manufacturing_cost"])), ["product_code", "fiscal_year"], "left")
 
     path = output_path or f"{new_run_dir(spark, 'corrected_pnl')}/sales_pnl"
     remaining = P.sales_rows(sales.where("current"))
@@ -61,7 +62,7 @@ def pnl_corrections(spark: SparkSession, root: str, output_path: str | None = No
         return named.where(F.col("category").isNotNull() & F.col("fiscal_year").isNotNull()).groupBy("category", "fiscal_year").agg(
             *[F.sum(f"{m}_{s}").alias(f"{m}_{s}") for s in steps for m in MEASURES])
     both = per_category(with_category(totals, t["dim_product"]), STEPS).join(
-        per_category(kept.join(first_category, "product_code"), ["corrected"]), ["category", "fiscal_year"], "left")
+        per_category(kept.join(never_broadcast(first_category), "product_code"), ["corrected"]), ["category", "fiscal_year"], "left")
 
     def amount(value):
         return F.round(value, 2) + F.lit(0.0)
