@@ -164,7 +164,8 @@ def open_pairs(deltas: DataFrame, percent: int) -> DataFrame:
         F.col("id").alias("x"), F.col("component").alias("cx"), F.col("n").alias("nx"), F.col("d").alias("dx"), F.col("r").alias("rx"))
     y = ranked.where("far").select("centre", "v", F.col("linked").alias("near"), "id", "component", "n", "d", "r")
     reaches = many * (F.col("dx") + F.col("d") - 2 * F.least("rx", "r")) <= few * (F.col("nx") + F.col("n"))
-    return x.join(y, ["centre", "v", "near"]).where((F.col("cx") != F.col("component")) & reaches
+    # ids and sizes repeat in the written rows, so their files are far smaller than the rows
+    return x.join(y.hint("merge"), ["centre", "v", "near"]).where((F.col("cx") != F.col("component")) & reaches
                                                     & (F.col("near") | (F.col("x") < F.col("id")))) \
         .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
 
@@ -202,8 +203,9 @@ def near_duplicate_groups(df: DataFrame, id_col: str = "doc_id", text_col: str =
     # the class's smallest id stands for it; an id with several rows joins their classes
     named = classes.join(parts, classes["rep"] == parts["id"], "left") \
         .select("digest", F.coalesce("component", "rep").alias("component_id"))
-    # an exact match of digests may involve thousands of copies: adaptive execution splits them
-    grouped = sketches.join(named, "digest", "left") \
+    # an exact match of digests may involve thousands of copies: adaptive execution splits them.
+    # There is a class per different text, too many for the driver
+    grouped = sketches.join(named.hint("merge"), "digest", "left") \
         .withColumn("component_id", F.coalesce("component_id", "id"))
     return grouped.select("id", "n_shingles", "component_id",
                           F.coalesce(F.col("component_id") == F.col("id"), F.lit(True)).alias("kept"))
