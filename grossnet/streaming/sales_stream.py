@@ -37,11 +37,20 @@ from grossnet.sources.tables import TableSet
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_sales_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+BATCH_BYTES = 1024**3
+
+
+def read_sales_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the sales rows arriving as Parquet files in the folder (or matching
-    the path pattern) ``source``."""
-    return (spark.readStream.schema(RAW_SCHEMAS["fact_sales_monthly"])
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
+    the path pattern) ``source``.
+
+    Every batch has a fixed cost, so by default it takes files up to ``BATCH_BYTES``;
+    a table of many small files would else need as many batches.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMAS["fact_sales_monthly"])
+    if max_files_per_trigger:
+        return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(source)
 
 
 def table_source(root: str, name: str) -> str:
@@ -220,7 +229,7 @@ def current_version_updates(stream: DataFrame) -> DataFrame:
 
 
 def run_current_versions(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                         transform=None, max_files_per_trigger: int = 1) -> StructType:
+                         transform=None, max_files_per_trigger: int | None = None) -> StructType:
     _use_rocksdb(spark)
     updates = current_version_updates(read_sales_stream(spark, source, max_files_per_trigger))
     return _run_to_change_log(updates, sink, checkpoint, transform)
@@ -228,7 +237,7 @@ def run_current_versions(spark: SparkSession, source: str, sink: str, checkpoint
 
 def incremental_pnl_upsert_job(spark: SparkSession, lookups_root: str, source: str,
                                sink: str, checkpoint: str,
-                               max_files_per_trigger: int = 1) -> DataFrame:
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge arriving sales rows into a P&L table keyed by sale key.
 
     Every micro-batch re-prices the keys whose current version changed against
@@ -259,7 +268,7 @@ def incremental_pnl_upsert(spark: SparkSession, root: str, run_root: str | None
 
 def stream_category_revenue_job(spark: SparkSession, lookups_root: str, source: str,
                                 sink: str, checkpoint: str,
-                                max_files_per_trigger: int = 1) -> DataFrame:
+                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Gross sales per fiscal year and category over the current sale versions,
     maintained incrementally.
 
@@ -340,7 +349,7 @@ def on_time_updates(stream: DataFrame, allowed_days: int) -> DataFrame:
 
 def stream_on_time_quantities_job(spark: SparkSession, source: str, sink: str,
                                   checkpoint: str, allowed_days: int = 10,
-                                  max_files_per_trigger: int = 1) -> DataFrame:
+                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Units per month counting only rows that arrived within ``allowed_days``
     after the month closed; later rows are counted as late and left out."""
     _use_rocksdb(spark)

@@ -46,6 +46,12 @@ def test_upsert_matches_pnl_of_current_versions(spark, sf0001, scratch):
     assert all(all(_close(a, b) for a, b in zip(x, y)) for x, y in zip(g, w))
 
 
+def test_small_files_share_a_batch(spark, sf0001, scratch):
+    TableSet(spark, sf0001)["fact_sales_monthly"].repartition(6).write.parquet(f"{scratch}/all")
+    S.stream_on_time_quantities_job(spark, f"{scratch}/all", f"{scratch}/sink", f"{scratch}/ckpt")
+    assert S.CommittedLog(f"{scratch}/sink").read(spark).select("batch_id").distinct().count() == 1
+
+
 def test_on_time_totals_survive_a_restart(spark, sf0001, scratch):
     fact = TableSet(spark, sf0001)["fact_sales_monthly"]
     fact.repartition(4, "ingested_at").write.parquet(f"{scratch}/all")
