@@ -44,13 +44,18 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 def same_multiset(left: DataFrame, right: DataFrame) -> bool:
     """True when both frames hold the same rows with the same multiplicities.
 
-    One shuffle: rows are grouped on all columns (nulls group together) with
-    +1 per left row and -1 per right row; any non-zero group is a difference.
+    No row is shuffled: each side is summed up by its row count and the exact sums of
+    two 64-bit hashes over all columns, which do not depend on the order and count every
+    repeat.  Different rows agree in all of them with a chance of about one in 2^128.
     """
-    tagged = left.withColumn("_side", F.lit(1)).unionByName(
-        right.withColumn("_side", F.lit(-1)))
-    diff = tagged.groupBy(*left.columns).agg(F.sum("_side").alias("_d")).where("_d != 0")
-    return diff.isEmpty()
+    def summary(df: DataFrame):
+        columns = [F.col(f"`{c}`") for c in left.columns]
+        # a hash passes over nulls, so the flags tell in which column they are
+        nulls = [c.isNull() for c in columns]
+        hashes = [F.xxhash64(F.lit(seed), *columns, *nulls).cast("decimal(28,0)") for seed in (1, 2)]
+        return df.agg(F.count("*"), *[F.sum(h) for h in hashes]).first()
+
+    return tuple(summary(left)) == tuple(summary(right))
 
 
 def publish_table_set(tables: dict[str, DataFrame], root: str) -> dict[str, str]:

@@ -89,6 +89,17 @@ def test_same_multiset_sees_repeats(spark):
     assert same_multiset(a, a) and not same_multiset(a, b)
 
 
+def test_same_multiset_tells_columns_of_nulls_apart_and_shuffles_no_rows(spark, monkeypatch):
+    rows = [("x", None), (None, "y"), ("x", "y")]
+    a = spark.createDataFrame(rows, "a string, b string")
+    moved = spark.createDataFrame([(None, "x"), *rows[1:]], "a string, b string")
+    assert same_multiset(a, spark.createDataFrame(rows[::-1], a.schema)) and not same_multiset(a, moved)
+    # grouping on the columns would send every row through a shuffle
+    whole = type(a).groupBy
+    monkeypatch.setattr(type(a), "groupBy", lambda df, *columns: whole(df) if not columns else None)
+    assert same_multiset(a, a)
+
+
 def test_load_table_set_discovers_new_tables(spark, sf0001, scratch):
     write_tables(spark, scratch, {})
     spark.range(3).write.parquet(f"{scratch}/extra_table.parquet")
