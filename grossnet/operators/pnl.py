@@ -223,8 +223,11 @@ def sales_pnl_decimal(fact_sales: DataFrame, gross_price: DataFrame,
 
 def best_rows(lookup: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """One row per complete key: the one with the highest ``values``, the first deciding
-    before the next and null being lowest.  A map-side combined maximum."""
-    return (lookup.dropna(subset=keys).groupBy(*keys)
+    before the next and null being lowest.
+
+    Keys seldom repeat, so the rows are dealt out by key first: a maximum per input file
+    would sort every file in memory and drop next to nothing."""
+    return (lookup.select(*keys, *values).dropna(subset=keys).repartition(*keys).groupBy(*keys)
             .agg(F.max(F.struct(*values)).alias("_best")).select(*keys, "_best.*"))
 
 
