@@ -28,11 +28,16 @@ def gross_rows_of(t: TableSet, by: tuple[str, ...] = ("date",)) -> DataFrame:
     """Units and gross sales per product, fiscal year and ``by`` (price lookup alone).
     Without the month there is a twelfth of the rows.
 
-    Quantities are summed before the price is joined, so the raw sales rows are never
-    shuffled; repeated prices still multiply their product's rows.
+    Quantities are summed before the price is joined; repeated prices still multiply their
+    product's rows.  Sums per year are small and are begun where the sales rows are read.
+    A product's month has few rows in any one file, so sums per month would fill a reading
+    task's memory with nearly as many groups as rows: these rows are dealt out first.
     """
-    units = (P.sales_rows(t["fact_sales_monthly"]).groupBy("product_code", *by, "fiscal_year")
-             .agg(F.sum("sold_quantity").alias("sold_quantity")))
+    keys = ["product_code", *by, "fiscal_year"]
+    rows = P.sales_rows(t["fact_sales_monthly"])
+    if by:
+        rows = rows.repartition(*keys)
+    units = rows.groupBy(*keys).agg(F.sum("sold_quantity").alias("sold_quantity"))
     return P.with_gross_sales(units, t["gross_price"])
 
 

@@ -13,8 +13,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from grossnet.operators.joins import spread_left_join
-from grossnet.operators.pnl import pnl_rows, sales_rows
+from grossnet.operators.pnl import best_rows, pnl_rows, sales_rows
 from grossnet.plans import categories
+from grossnet.plans.common import gross_rows_of, tables
 from grossnet.plans.pnl_jobs import missed_lookups, multiplied_sales_rows
 from grossnet.sources.schemas import RAW_SCHEMAS
 from tests.conftest import write_tables
@@ -111,3 +112,15 @@ def test_rates_and_products_stay_out_of_the_driver(spark, scratch, job, monkeypa
     joins = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
     assert "SortMergeJoin" in plan
     assert not [line for line in joins if "product_code" in line or "customer_code" in line and "fiscal_year" in line]
+
+
+def test_rows_with_few_repeats_are_dealt_out_before_they_are_grouped(spark, scratch):
+    # grouping them where they are read holds a whole input file's rows in memory
+    t = tables(spark, write_tables(spark, scratch, {}))
+    deductions = best_rows(t["post_invoice_deductions"], ["date", "product_code", "customer_code"],
+                           ["discounts_pct", "other_deductions_pct"])
+    for grouped in (gross_rows_of(t), deductions):
+        above, dealt, below = _plan(grouped).rpartition("REPARTITION_BY_COL")
+        assert dealt and "Aggregate" in above and "Aggregate" not in below
+    # a product's year has many rows in every file
+    assert "REPARTITION_BY_COL" not in _plan(gross_rows_of(t, ()))
