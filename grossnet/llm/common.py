@@ -25,6 +25,16 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# rows whose results are handed over at once: those of a whole batch of long texts would
+# stand several times in the memory of a worker, and again in that of its executor
+ROWS_AT_ONCE = 256
+
+
+def _in_parts(rows: pd.Series | pd.DataFrame) -> Iterator[pd.Series | pd.DataFrame]:
+    for start in range(0, len(rows), ROWS_AT_ONCE):
+        yield rows.iloc[start:start + ROWS_AT_ONCE]
+
+
 def value_function(make: Callable[[], Callable], schema: str):
     """Arrow-batched column function.  ``make`` runs once per task and returns a
     function from one value to a tuple with the fields of ``schema``."""
@@ -32,8 +42,9 @@ def value_function(make: Callable[[], Callable], schema: str):
 
     def apply(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         one = make()
-        for values in batches:
-            yield pd.DataFrame([one(v) for v in values], columns=names)
+        for batch in batches:
+            for values in _in_parts(batch):
+                yield pd.DataFrame([one(v) for v in values], columns=names)
 
     apply.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
     return F.pandas_udf(apply, schema)
@@ -45,9 +56,10 @@ def struct_function(make: Callable[[], Callable], schema: str):
 
     def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         one = make()
-        for rows in batches:
-            yield pd.DataFrame([one(dict(zip(rows.columns, row))) for row in rows.itertuples(index=False)],
-                               columns=names)
+        for batch in batches:
+            for rows in _in_parts(batch):
+                yield pd.DataFrame([one(dict(zip(rows.columns, row))) for row in rows.itertuples(index=False)],
+                                   columns=names)
 
     apply.__annotations__ = {"batches": Iterator[pd.DataFrame], "return": Iterator[pd.DataFrame]}
     return F.pandas_udf(apply, schema)
