@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from grossnet.functions.fiscal import fiscal_year, in_fiscal_year
 from grossnet.operators import pnl as P
+from grossnet.operators.joins import never_broadcast
 from grossnet.plans.common import pnl_of, pnl_totals, sum0, tables, with_category
 from grossnet.session import new_run_dir
 from grossnet.sources.publish import current_version, read_published, write_table_atomically
@@ -38,11 +39,12 @@ def with_nearest_rates(rates: DataFrame, needed: DataFrame, keys: list[str], per
     ``flag`` tells the added rows.
 
     Only the missing periods are looked up, in the set of periods of their keys, which the
-    calendar bounds; no range join is needed.
+    calendar bounds; no range join is needed.  Rates and their periods are as many as
+    products or customers, so they are joined by sorting.
     """
-    known = rates.dropna(subset=[*keys, period])
+    known = never_broadcast(rates.dropna(subset=[*keys, period]))
     missing = needed.select(*keys, period).dropna().distinct().join(known, [*keys, period], "left_anti")
-    periods = known.groupBy(*keys).agg(F.collect_set(period).alias("_periods"))
+    periods = never_broadcast(known.groupBy(*keys).agg(F.collect_set(period).alias("_periods")))
     earlier = F.array_max(F.filter("_periods", lambda p: p < F.col("_for")))
     nearest = missing.withColumnRenamed(period, "_for").join(periods, keys) \
         .select(*keys, "_for", F.coalesce(earlier, F.array_min("_periods")).alias(period))
@@ -55,7 +57,7 @@ def estimated_pnl(t: TableSet, sales: DataFrame) -> tuple[DataFrame, Column]:
     missing, and the condition that tells the rows that took such a rate."""
     lookups = P.rate_lookups(*[t[n] for n in ("gross_price", "pre_invoice_deductions", "post_invoice_deductions",
                                               "manufacturing_cost", "dim_customer", "freight_cost")])
-    markets = sales.select("customer_code", "fiscal_year").distinct().join(lookups["customer"][0], "customer_code")
+    markets = sales.select("customer_code", "fiscal_year").distinct().join(never_broadcast(lookups["customer"][0]), "customer_code")
     periods = {"post_invoice": (["customer_code", "product_code"], "date"), "price": (["product_code"], "fiscal_year"),
                "unit_cost": (["product_code"], "fiscal_year"), "pre_invoice": (["customer_code"], "fiscal_year"),
                "freight": (["market"], "fiscal_year")}

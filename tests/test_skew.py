@@ -16,6 +16,7 @@ from grossnet.operators.joins import spread_left_join
 from grossnet.operators.pnl import best_rows, pnl_rows, sales_rows
 from grossnet.plans import categories
 from grossnet.plans.common import gross_rows_of, tables
+from grossnet.plans.estimates import fiscal_year_outlook, missing_rate_estimates
 from grossnet.plans.pnl_jobs import missed_lookups, multiplied_sales_rows
 from grossnet.sources.schemas import RAW_SCHEMAS
 from tests.conftest import write_tables
@@ -109,9 +110,20 @@ def test_rates_and_products_stay_out_of_the_driver(spark, scratch, job, monkeypa
     # without rows every lookup looks small enough to broadcast
     monkeypatch.setattr(categories, "materialize", lambda df: df)
     plan = _plan(job(spark, write_tables(spark, scratch, {})))
-    joins = [line for line in plan.splitlines() if "BroadcastHashJoin" in line]
-    assert "SortMergeJoin" in plan
-    assert not [line for line in joins if "product_code" in line or "customer_code" in line and "fiscal_year" in line]
+    assert "SortMergeJoin" in plan and not _broadcast_rates(plan)
+
+
+def _broadcast_rates(plan: str) -> list[str]:
+    return [line for line in plan.splitlines() if "BroadcastHashJoin" in line
+            and ("product_code" in line or "customer_code" in line and "fiscal_year" in line)]
+
+
+@pytest.mark.parametrize("job", [fiscal_year_outlook, missing_rate_estimates])
+def test_rates_of_other_periods_stay_out_of_the_driver(spark, scratch, job):
+    # one sale made up for the test, so that there is a running fiscal year
+    sale = {"date": dt.date(2021, 9, 1), "product_code": "P1", "customer_code": 1, "sold_quantity": 1}
+    plan = _plan(job(spark, write_tables(spark, scratch, {"fact_sales_monthly": [sale]})))
+    assert "SortMergeJoin" in plan and not _broadcast_rates(plan)
 
 
 def test_rows_with_few_repeats_are_dealt_out_before_they_are_grouped(spark, scratch):
